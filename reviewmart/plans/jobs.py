@@ -197,3 +197,37 @@ category_totals = _report("category_totals")
 most_visited = _report("most_visited")
 most_visited_per_city = _report("most_visited_per_city")
 most_tipped = _report("most_tipped")
+
+
+# ------------------------------------------------------------- approximate
+
+
+def approx_distinct_reviewers_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import approx
+
+    b = builder(spark, source_dir)
+    return approx.approx_distinct_reviewers_per_city(b.reviews, b.businesses)
+
+
+def approx_review_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import approx
+
+    b = builder(spark, source_dir)
+    return approx.approx_review_length_quantiles(b.clean_reviews, b.dim_category)
+
+
+def approx_busiest_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import approx
+
+    return approx.approx_busiest_businesses(builder(spark, source_dir).reviews)
+
+
+# ----------------------------------------------------------------- learning
+
+
+def review_stars_from_text(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train on older clean reviews, save the model (default: the shared folder), score newer ones."""
+    from reviewmart.plans import stars_model
+
+    path = model_path if model_path is not None else fresh_dir(spark, "models") + "/review_stars"
+    return stars_model.review_stars_from_text(builder(spark, source_dir).clean_reviews, path)

@@ -25,6 +25,8 @@ def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFra
         .option("inferSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -66,6 +68,8 @@ def write_csv_text(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
         .csv(path)
     )
