@@ -8,6 +8,11 @@ from pyspark.sql.types import StructType
 
 from reviewmart.sources.schemas import BUSINESS, CHECKIN, TIP
 
+# The CSV reader turns an empty unquoted field into this marker and then into
+# NULL; a quoted empty field ("") stays an empty string.  The marker is a
+# private-use character, which exported text does not contain.
+NULL_MARKER = "\ue000"
+
 
 def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header row, every column as text, picked by name.
@@ -27,6 +32,8 @@ def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFra
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
     )
