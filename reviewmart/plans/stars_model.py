@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 # Reviews dated before this day train the model; the others are scored.
 SPLIT_DATE = "2019-01-01"
-HASH_FEATURES = 1 << 18
+HASH_FEATURES = 1 << 16
 
 
 def stars_pipeline() -> Pipeline:
@@ -28,7 +28,7 @@ def stars_pipeline() -> Pipeline:
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
             LogisticRegression(
-                featuresCol="features", labelCol="label", family="multinomial", maxIter=60, regParam=0.01,
+                featuresCol="features", labelCol="label", family="multinomial", maxIter=40, regParam=0.01,
                 elasticNetParam=0.0,
             ),
         ]

@@ -15,7 +15,8 @@ def test_distinct_reviewers_within_bounds(spark):
         .groupBy("city")
         .agg(F.count_distinct("user_id").alias("exact"))
     )
-    joined = got.join(exact, "city", "full").collect()
+    joined = got.join(exact, got["city"].eqNullSafe(exact["city"]), "full").collect()
+    assert len(joined) == exact.count()
     assert all(abs(r.reviewers - r.exact) <= 0.06 * r.exact for r in joined)
 
 
