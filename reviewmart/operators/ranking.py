@@ -27,12 +27,14 @@ def ordered(df: DataFrame, primary: list[tuple[str, str]]) -> DataFrame:
     return df.orderBy(*sort_spec(primary, df.columns))
 
 
-def top_k(df: DataFrame, primary: list[tuple[str, str]], k: int) -> DataFrame:
-    """The first ``k`` rows in the order of :func:`ordered`.
+def top_k(df: DataFrame, primary: list[tuple[str, str]], k: int, offset: int = 0) -> DataFrame:
+    """Rows ``offset+1 .. offset+k`` in the order of :func:`ordered`.
 
-    Spark plans ``orderBy(...).limit(k)`` as a per-partition top-k followed by
-    a merge of ``k`` rows per partition, so no task sorts the whole input.
+    Spark plans ``orderBy(...).limit(n)`` as a per-partition top-n followed by
+    a merge of ``n`` rows per partition, so no task sorts the whole input.
     """
+    if offset:
+        return ordered(df, primary).limit(offset + k).offset(offset)
     return ordered(df, primary).limit(k)
 
 

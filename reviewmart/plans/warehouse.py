@@ -198,6 +198,18 @@ class MartBuilder:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Serve ``name`` from ``df`` (a stored copy) from now on.
+
+        Tables derived later read the stored rows instead of recomputing
+        them from the sources, which also cuts their lineage.
+        """
+        self.__dict__[name] = df
+
+
+# Unique sources every table starts from; a build stores them first.
+STAGED_SOURCES = ["businesses", "reviews", "reviewers"]
+
 
 class Warehouse:
     """Named warehouse tables, either built lazily or read from storage."""
@@ -263,22 +275,32 @@ def check_tables(spark: SparkSession, run_path: str, names: list[str]) -> None:
 
 def write_tables(
     spark: SparkSession,
-    warehouse: Warehouse,
+    builder: MartBuilder,
     run_path: str,
     names: list[str],
     after_table: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Write ``names`` as Parquet below ``run_path``; return (table_name, row_count).
 
-    Each table is written in full to its own new folder (an existing folder
-    is an error, never overwritten).  Row counts are read back from the
-    written files.  ``after_table`` is called after each table, for progress
-    reporting.
+    The unique sources are stored first (below ``_stage``) and every table
+    is built from them; each written table then serves the tables after it,
+    so nothing is computed twice.  ``names`` should list dimensions before
+    the summaries and facts that use them.  Each table is written in full to
+    its own new folder (an existing folder is an error, never overwritten).
+    Row counts are read back from the written files.  ``after_table`` is
+    called after each table, for progress reporting.
     """
+    for name in STAGED_SOURCES:
+        path = f"{run_path}/_stage/{name}"
+        builder.table(name).write.mode("errorifexists").parquet(path)
+        builder.use(name, spark.read.parquet(path))
     counts = []
     for name in names:
-        warehouse.table(name).write.mode("errorifexists").parquet(f"{run_path}/{name}")
-        counts.append((name, spark.read.parquet(f"{run_path}/{name}").count()))
+        path = f"{run_path}/{name}"
+        builder.table(name).write.mode("errorifexists").parquet(path)
+        stored = spark.read.parquet(path)
+        builder.use(name, stored)
+        counts.append((name, stored.count()))
         if after_table is not None:
             after_table(name)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -298,7 +320,7 @@ def build_tables(
     """
     run_id = new_run_id()
     run_path = f"{root.rstrip('/')}/runs/{run_id}"
-    counts = write_tables(spark, Warehouse.from_sources(sources), run_path, names, after_table)
+    counts = write_tables(spark, MartBuilder(sources), run_path, names, after_table)
     check_tables(spark, run_path, names)
     publish(spark, root, run_id, counts)
     return run_path, counts

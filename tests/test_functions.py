@@ -126,3 +126,9 @@ def test_unpivot_keeps_nulls(spark):
     b1 = {r.day: r.hour for r in out if r.business_id == "b1"}
     assert b1["Monday"] == "8:0-17:0" and b1["Sunday"] == "" and b1["Tuesday"] is None
     assert all(r.hour is None for r in out if r.business_id == "b2")
+
+
+def test_top_k_with_offset(spark):
+    df = spark.createDataFrame([(i, i % 3) for i in range(20)], "id int, g int")
+    got = [r.id for r in top_k(df, [("id", "desc")], 5, offset=3).collect()]
+    assert got == [16, 15, 14, 13, 12]

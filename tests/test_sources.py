@@ -79,3 +79,12 @@ def test_typed_ddl_marks_only_bodies_as_large_objects(spark):
     df = spark.createDataFrame([], "review_id string, text string, n bigint, x double, d date")
     ddl = jdbc.create_table_ddl(df, "dim_review", "oracle", ["text"])
     assert '"text" CLOB' in ddl and '"review_id" VARCHAR2' in ddl and '"n" NUMBER(19)' in ddl
+
+
+def test_write_with_column_type_overrides(spark):
+    url = derby_url()
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int")
+    jdbc.write_jdbc_table(df, url, "t", DERBY, column_types={"k": "VARCHAR(8)"}, num_partitions=2)
+    types = spark.read.jdbc(url, "t", properties=DERBY).schema
+    assert [f.name for f in types] == ["k", "n"]
+    assert sorted(map(tuple, jdbc.read_jdbc_table(spark, url, "t", DERBY).collect())) == [("a", 1), ("b", 2)]
