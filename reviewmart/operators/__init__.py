@@ -10,6 +10,7 @@ from reviewmart.operators.aggregate import (
 from reviewmart.operators.dedup import keep_most_complete
 from reviewmart.operators.ranking import ordered, sort_spec, top_k, top_k_per_group
 from reviewmart.operators.reshape import struct_to_columns, unpivot_struct
+from reviewmart.operators.skew import salted_entity_join
 
 __all__ = [
     "attach_group_totals",
@@ -18,6 +19,7 @@ __all__ = [
     "keep_most_complete",
     "ordered",
     "rollup_totals",
+    "salted_entity_join",
     "sort_spec",
     "struct_to_columns",
     "top_k",

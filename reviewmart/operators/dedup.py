@@ -13,9 +13,10 @@ def _order_terms(df: DataFrame) -> list[Column]:
     """Sort terms that compare rows column by column in table order, NULLs last.
 
     Each value is preceded by its NULL flag, so a NULL sorts after every value
-    and two NULLs compare equal.  Struct columns are compared field by field.
-    Text compares by code point (Spark compares UTF-8 bytes), and NaN compares
-    larger than every number.
+    and two NULLs compare equal.  Struct columns are compared field by field
+    and then carried whole (which no longer changes the order).  Text compares
+    by code point (Spark compares UTF-8 bytes), and NaN compares larger than
+    every number.  Column ``i`` can be read back from the term ``v{i}``.
     """
     terms: list[Column] = []
     for i, f in enumerate(df.schema.fields):
@@ -26,8 +27,7 @@ def _order_terms(df: DataFrame) -> list[Column]:
                 s = c.getField(sub.name)
                 terms.append(s.isNull().alias(f"n{i}_{j}"))
                 terms.append(s.alias(f"v{i}_{j}"))
-        else:
-            terms.append(c.alias(f"v{i}"))
+        terms.append(c.alias(f"v{i}"))
     return terms
 
 
@@ -39,25 +39,17 @@ def keep_most_complete(df: DataFrame, keys: list[str] | str) -> DataFrame:
     or partitioning, and exact copies collapse to one row.
 
     The choice is an aggregation (``min`` over a struct that starts with the
-    preference order) rather than a window: Spark combines each partition's
-    candidates before the shuffle, so a key holding a third of all rows still
-    sends only one row per input partition across the network.
+    preference order and holds the row's values) rather than a window: Spark
+    combines each partition's candidates before the shuffle, so a key holding
+    a third of all rows still sends only one row per input partition across
+    the network.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     columns = df.columns
-    preference = F.struct(
-        missing_count(df).alias("missing"),
-        *_order_terms(df),
-        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
-    )
+    preference = F.struct(missing_count(df).alias("missing"), *_order_terms(df))
     not_null = None
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
-    best = (
-        df.where(not_null)
-        .groupBy(*keys)
-        .agg(F.min(preference).alias("best"))
-        .select(F.col("best.row").alias("row"))
-    )
-    return best.select(*[F.col("row").getField(c).alias(c) for c in columns])
+    best = df.where(not_null).groupBy(*keys).agg(F.min(preference).alias("best"))
+    return best.select(*[F.col("best").getField(f"v{i}").alias(c) for i, c in enumerate(columns)])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.functions.nulls import any_missing
 from reviewmart.operators.aggregate import attach_group_totals
+from reviewmart.operators.skew import salted_entity_join
 from reviewmart.plans.dimensions import (
     authored,
     elite_key,
@@ -111,7 +112,8 @@ def user_summary(base: DataFrame) -> DataFrame:
 def fact_users(reviews: DataFrame, base: DataFrame) -> DataFrame:
     """User mart fact: one row per elite user, authored review and elite year."""
     pairs = authored(reviews).select("review_id", "user_id")
-    joined = pairs.join(base, "user_id")
+    load = F.col("n_reviews") * F.col("n_elite_years")
+    joined = salted_entity_join(pairs, base, "user_id", "review_id", load)
     by_year = joined.select("*", F.explode("elite_years").alias("year"))
     return by_year.select(
         "user_id",
@@ -205,7 +207,8 @@ def business_summary(base: DataFrame) -> DataFrame:
 def fact_business(clean: DataFrame, base: DataFrame) -> DataFrame:
     """Business mart fact: one row per business, category, check-in day and clean review."""
     reviews = clean.select("review_id", "business_id", "user_id")
-    joined = reviews.join(base, "business_id")
+    load = F.col("n_categories") * F.col("n_checkin_days") * F.col("n_reviews")
+    joined = salted_entity_join(reviews, base, "business_id", "review_id", load)
     by_category = joined.select("*", F.explode("category_ids").alias("category_id"))
     return by_category.select(
         "business_id",
