@@ -9,7 +9,8 @@ rows were cut into batches.
 Each merge appends only the winning copies of the batch to a new folder and
 then commits the batch; the table is the best committed copy per id, so no
 merge rewrites earlier data, a failed merge is invisible and a rerun of a
-committed batch does nothing.  Business totals are kept as snapshots updated
+committed batch does nothing.  ``compact`` folds the merges into a new base
+table so that reads stop growing with the number of merges.  Business totals are kept as snapshots updated
 by signed deltas: the winner's contribution is added and the displaced
 copy's contribution removed.
 """
@@ -41,30 +42,63 @@ class ReviewStore:
         self.root = root.rstrip("/")
         self.totals = SnapshotTable(spark, f"{self.root}/totals", TOTALS_SCHEMA)
 
-    def _committed_paths(self) -> list[str]:
+    def _read_log(self, name: str) -> DataFrame | None:
         try:
-            commits = self.spark.read.parquet(f"{self.root}/commits")
-        except Exception as err:  # nothing merged yet
+            return self.spark.read.parquet(f"{self.root}/{name}")
+        except Exception as err:  # nothing written yet
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return []
+                return None
             raise
-        return [r["path"] for r in commits.select("path").collect()]  # one row per merged batch
+
+    def _latest_base(self) -> tuple[int, str] | None:
+        bases = self._read_log("bases")
+        if bases is None:
+            return None
+        row = bases.orderBy(F.col("through").desc()).select("through", "path").first()
+        return (int(row["through"]), row["path"]) if row else None
+
+    def _committed_paths(self) -> list[str]:
+        """The latest base plus the merges committed after it."""
+        base = self._latest_base()
+        commits = self._read_log("commits")
+        merges = []
+        if commits is not None:
+            if base is not None:
+                commits = commits.where(F.col("batch_id") > base[0])
+            merges = [r["path"] for r in commits.select("path").collect()]  # one row per merged batch
+        return ([base[1]] if base else []) + merges
+
+    def compact(self) -> bool:
+        """Write the current best copies as a new base covering every committed merge."""
+        commits = self._read_log("commits")
+        if commits is None:
+            return False
+        through = commits.agg(F.max("batch_id")).first()[0]
+        base = self._latest_base()
+        if base is not None and base[0] >= through:
+            return False
+        attempt = uuid.uuid4().hex
+        path = f"{self.root}/base/{attempt}"
+        self.rows().write.mode("errorifexists").parquet(path)
+        marker = self.spark.createDataFrame([(path,)], "path string")
+        marker.coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.root}/bases/through={through}/attempt={attempt}"
+        )
+        return True
 
     def is_committed(self, batch_id: int) -> bool:
-        try:
-            commits = self.spark.read.parquet(f"{self.root}/commits")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return False
-            raise
-        return commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        commits = self._read_log("commits")
+        return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def rows(self) -> DataFrame:
-        """The stored best copy of every review_id."""
+    def rows(self, ids: DataFrame | None = None) -> DataFrame:
+        """The stored best copy of every review_id (of ``ids`` only, if given)."""
         paths = self._committed_paths()
         if not paths:
             return self.spark.createDataFrame([], REVIEW)
-        return keep_most_complete(self.spark.read.schema(REVIEW).parquet(*paths), "review_id")
+        stored = self.spark.read.schema(REVIEW).parquet(*paths)
+        if ids is not None:
+            stored = stored.join(ids, "review_id", "left_semi")
+        return keep_most_complete(stored, "review_id")
 
     def dim_review(self) -> DataFrame:
         """The review dimension over everything merged so far."""
@@ -74,8 +108,8 @@ class ReviewStore:
         """Merge one batch of review rows; False if ``batch_id`` was merged before."""
         if self.is_committed(batch_id):
             return False
-        current = self.rows()
         candidates = keep_most_complete(batch.select(*[f.name for f in REVIEW.fields]), "review_id")
+        current = self.rows(candidates.select("review_id"))
         cand = candidates.select(F.col("review_id"), F.struct(*candidates.columns).alias("new"),
                                  _preference(candidates).alias("new_pref"))
         cur = current.select(F.col("review_id"), F.struct(*current.columns).alias("old"),

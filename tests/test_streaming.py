@@ -96,5 +96,8 @@ def test_incremental_merges_do_not_depend_on_the_cut(spark, tmp_path):
             batch = spark.createDataFrame(rows[a:b], REVIEW)
             assert store.merge(batch, i)
             assert not store.merge(batch, i)  # a rerun of a merged batch changes nothing
+            if n == 1 and i == 1:
+                assert store.compact()
+                assert not store.compact()
         assert as_set(store.dim_review()) == want_dim
         assert as_set(store.totals.latest()) == want_totals
