@@ -231,3 +231,18 @@ def review_stars_from_text(spark: SparkSession, source_dir: str, model_path: str
 
     path = model_path if model_path is not None else fresh_dir(spark, "models") + "/review_stars"
     return stars_model.review_stars_from_text(builder(spark, source_dir).clean_reviews, path)
+
+
+# ------------------------------------------------------------------- trends
+
+
+def reviews_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import trends
+
+    return trends.reviews_per_year(builder(spark, source_dir).clean_reviews)
+
+
+def checkin_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import trends
+
+    return trends.checkin_hours(read_sources(spark, source_dir).checkin)

@@ -493,6 +493,26 @@ APPROX_BUSIEST_BUSINESSES = _with("""
 SELECT business_id, count(*) AS reviews FROM reviews_u GROUP BY business_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM reviews_u)""")
 
+# ------------------------------------------------------------------ trends
+
+REVIEWS_PER_YEAR = _with("""
+SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS reviews, CAST(sum(stars) AS BIGINT) AS stars,
+       avg(stars) AS average_stars, CAST(sum(useful) AS BIGINT) AS useful
+FROM clean GROUP BY year(date) ORDER BY year""")
+
+CHECKIN_HOURS = f"""
+WITH items AS (
+  SELECT business_id, unnest(string_split(date, ',')) AS item
+  FROM checkin WHERE date IS NOT NULL AND business_id IS NOT NULL),
+parsed AS (
+  SELECT business_id, {_date_prefix("item")} AS day,
+         regexp_extract(item, '^\s*\d{{4}}-\d{{1,2}}-\d{{1,2}}\s+(\d{{1,2}}):\d{{2}}(:\d{{2}})?\s*$', 1) AS hour_text
+  FROM items),
+triples AS (
+  SELECT DISTINCT business_id, day, CAST(hour_text AS INTEGER) AS hour
+  FROM parsed WHERE day IS NOT NULL AND hour_text <> '' AND CAST(hour_text AS INTEGER) BETWEEN 0 AND 23)
+SELECT hour, count(*) AS visit_hours FROM triples GROUP BY hour ORDER BY hour"""
+
 # Statement per query name.
 REFERENCE_SQL = {
     "read_tip_csv": READ_TIP_CSV,
@@ -566,4 +586,6 @@ REFERENCE_SQL = {
     "upsert_dim_review": UPSERT_DIM_REVIEW,
     "incremental_business_totals": INCREMENTAL_BUSINESS_TOTALS,
     "approx_busiest_businesses": APPROX_BUSIEST_BUSINESSES,
+    "reviews_per_year": REVIEWS_PER_YEAR,
+    "checkin_hours": CHECKIN_HOURS,
 }
