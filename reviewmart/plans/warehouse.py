@@ -17,6 +17,7 @@ rerun needs no cleanup.  Readers open the newest published run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -210,6 +211,34 @@ class MartBuilder:
 # Unique sources every table starts from; a build stores them first.
 STAGED_SOURCES = ["businesses", "reviews", "reviewers"]
 
+# Tables in one wave depend only on earlier waves, so a wave's tables are
+# written at the same time.
+SUMMARIES = {"business_summary", "user_summary"}
+FACTS = {"fact_users", "fact_business"}
+
+
+def build_waves(names: list[str]) -> list[list[str]]:
+    """``names`` split into dimensions, then summaries, then facts (order kept)."""
+    waves = [
+        [n for n in names if n not in SUMMARIES and n not in FACTS],
+        [n for n in names if n in SUMMARIES],
+        [n for n in names if n in FACTS],
+    ]
+    return [w for w in waves if w]
+
+
+def run_together(tasks: list[Callable[[], object]]) -> list[object]:
+    """Run independent Spark jobs from parallel threads; re-raise the first error.
+
+    Spark schedules the jobs of different threads side by side, so small
+    tables do not wait for each other.
+    """
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=min(len(tasks), 8)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
 
 class Warehouse:
     """Named warehouse tables, either built lazily or read from storage."""
@@ -257,17 +286,22 @@ def orphan_keys(fact: DataFrame, column: str, dim: DataFrame) -> int:
 
 def check_tables(spark: SparkSession, run_path: str, names: list[str]) -> None:
     """Fail when a stored table repeats its key or a fact key has no dimension row."""
-    for name in names:
+
+    def duplicates(name: str) -> str | None:
         dup = duplicate_keys(spark.read.parquet(f"{run_path}/{name}"), TABLE_KEYS[name])
-        if dup:
-            raise WarehouseCheckError(f"{name}: {dup} repeated values of {TABLE_KEYS[name]}")
-    for fact, column, dim in FOREIGN_KEYS:
-        if fact in names and dim in names:
-            n = orphan_keys(
-                spark.read.parquet(f"{run_path}/{fact}"), column, spark.read.parquet(f"{run_path}/{dim}")
-            )
-            if n:
-                raise WarehouseCheckError(f"{fact}.{column}: {n} values without a {dim} row")
+        return f"{name}: {dup} repeated values of {TABLE_KEYS[name]}" if dup else None
+
+    def orphans(fact: str, column: str, dim: str) -> str | None:
+        n = orphan_keys(spark.read.parquet(f"{run_path}/{fact}"), column, spark.read.parquet(f"{run_path}/{dim}"))
+        return f"{fact}.{column}: {n} values without a {dim} row" if n else None
+
+    checks = [lambda n=n: duplicates(n) for n in names]
+    checks += [
+        lambda f=f, c=c, d=d: orphans(f, c, d) for f, c, d in FOREIGN_KEYS if f in names and d in names
+    ]
+    problems = [p for p in run_together(checks) if p]
+    if problems:
+        raise WarehouseCheckError("; ".join(problems))
 
 
 # ------------------------------------------------------------ store/publish
@@ -290,20 +324,28 @@ def write_tables(
     Row counts are read back from the written files.  ``after_table`` is
     called after each table, for progress reporting.
     """
-    for name in STAGED_SOURCES:
+
+    def stage(name: str) -> None:
         path = f"{run_path}/_stage/{name}"
         builder.table(name).write.mode("errorifexists").parquet(path)
-        builder.use(name, spark.read.parquet(path))
-    counts = []
-    for name in names:
+
+    run_together([lambda n=n: stage(n) for n in STAGED_SOURCES])
+    for name in STAGED_SOURCES:
+        builder.use(name, spark.read.parquet(f"{run_path}/_stage/{name}"))
+
+    def store(name: str) -> int:
         path = f"{run_path}/{name}"
         builder.table(name).write.mode("errorifexists").parquet(path)
-        stored = spark.read.parquet(path)
-        builder.use(name, stored)
-        counts.append((name, stored.count()))
-        if after_table is not None:
-            after_table(name)
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+        return spark.read.parquet(path).count()
+
+    counts = {}
+    for wave in build_waves(names):
+        for name, n in zip(wave, run_together([lambda n=n: store(n) for n in wave])):
+            counts[name] = n
+            builder.use(name, spark.read.parquet(f"{run_path}/{name}"))
+            if after_table is not None:
+                after_table(name)
+    return spark.createDataFrame([(n, counts[n]) for n in names], "table_name string, row_count bigint")
 
 
 def build_tables(
