@@ -506,7 +506,7 @@ WITH items AS (
   FROM checkin WHERE date IS NOT NULL AND business_id IS NOT NULL),
 parsed AS (
   SELECT business_id, {_date_prefix("item")} AS day,
-         regexp_extract(item, '^\s*\d{{4}}-\d{{1,2}}-\d{{1,2}}\s+(\d{{1,2}}):\d{{2}}(:\d{{2}})?\s*$', 1) AS hour_text
+         regexp_extract(item, '^\\s*\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}\\s+(\\d{{1,2}}):\\d{{2}}(:\\d{{2}})?\\s*$', 1) AS hour_text
   FROM items),
 triples AS (
   SELECT DISTINCT business_id, day, CAST(hour_text AS INTEGER) AS hour
