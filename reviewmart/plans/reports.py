@@ -26,12 +26,12 @@ from reviewmart.operators.ranking import ordered, top_k, top_k_per_group
 from reviewmart.plans.warehouse import Warehouse
 
 
-def _user_rows(wh: Warehouse) -> F.Column:
+def _user_rows() -> F.Column:
     """Fact rows per user: reviews times elite years."""
     return F.col("n_reviews") * F.col("n_elite_years")
 
 
-def _business_rows(wh: Warehouse) -> F.Column:
+def _business_rows() -> F.Column:
     """Fact rows per business: categories x check-in days x clean reviews."""
     return F.col("n_categories") * F.col("n_checkin_days") * F.col("n_reviews")
 
@@ -47,19 +47,19 @@ def _with_location(wh: Warehouse, df: DataFrame) -> DataFrame:
 def influential_users(wh: Warehouse) -> DataFrame:
     """Users by fans, then by their number of fact rows joined to elite years."""
     s = wh.user_summary
-    out = s.select("user_id", "name", "fans", _user_rows(wh).cast("bigint").alias("elite_years"))
+    out = s.select("user_id", "name", "fans", _user_rows().cast("bigint").alias("elite_years"))
     return ordered(out, [("fans", "desc"), ("elite_years", "desc")])
 
 
 def reviews_by_name(wh: Warehouse) -> DataFrame:
     """Sum of review_count over fact rows per first name, with a grand total."""
     s = wh.user_summary
-    return cube_totals(s, ["name"], [weighted_sum(F.col("review_count"), _user_rows(wh), "total_reviews")])
+    return cube_totals(s, ["name"], [weighted_sum(F.col("review_count"), _user_rows(), "total_reviews")])
 
 
 def _signup_date_rows(wh: Warehouse) -> DataFrame:
     return wh.user_summary.groupBy("member_since").agg(
-        F.sum(_user_rows(wh)).cast("bigint").alias("frequency")
+        F.sum(_user_rows()).cast("bigint").alias("frequency")
     )
 
 
@@ -175,14 +175,14 @@ def category_tips(wh: Warehouse) -> DataFrame:
 def visits(wh: Warehouse) -> DataFrame:
     """Fact rows per business name with a grand total; the ten largest."""
     s = wh.business_summary.where(F.col("business_name").isNotNull())
-    rolled = rollup_totals(s, ["business_name"], [F.sum(_business_rows(wh)).cast("bigint").alias("num_visits")])
+    rolled = rollup_totals(s, ["business_name"], [F.sum(_business_rows()).cast("bigint").alias("num_visits")])
     return top_k(rolled, [("num_visits", "desc")], 10)
 
 
 def _visits_area(wh: Warehouse, area: str) -> DataFrame:
     s = _with_location(wh, wh.business_summary.where(F.col("business_name").isNotNull()))
     rolled = rollup_totals(
-        s, [area, "business_name"], [F.sum(_business_rows(wh)).cast("bigint").alias("num_visits")]
+        s, [area, "business_name"], [F.sum(_business_rows()).cast("bigint").alias("num_visits")]
     )
     return top_k(rolled, [(area, "asc"), ("num_visits", "desc")], 10)
 
@@ -203,7 +203,7 @@ def tip_compliments(wh: Warehouse) -> DataFrame:
     cubed = cube_totals(
         s,
         ["business_id", "business_name"],
-        [weighted_sum(F.col("tip_compliments_count"), _business_rows(wh), "total_tip_compliments")],
+        [weighted_sum(F.col("tip_compliments_count"), _business_rows(), "total_tip_compliments")],
     )
     return top_k(cubed, [("total_tip_compliments", "desc")], 100)
 

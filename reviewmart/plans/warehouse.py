@@ -265,6 +265,14 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self._tables(name)
 
+    def register_views(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
+        """Expose tables as temporary views (``<prefix><name>``) for ``spark.sql``."""
+        registered = []
+        for name in names or WAREHOUSE_TABLES:
+            self.table(name).createOrReplaceTempView(f"{prefix}{name}")
+            registered.append(f"{prefix}{name}")
+        return registered
+
 
 # ------------------------------------------------------------------ checks
 
