@@ -38,6 +38,16 @@ def rollup_totals(df: DataFrame, keys: list[str], measures: list[Column]) -> Dat
     return df.rollup(*keys).agg(*measures, grouping_level())
 
 
+def exact_sum(value: Column) -> Column:
+    """``sum(value)`` accumulated as DECIMAL(38,0), returned as BIGINT.
+
+    Weighted totals multiply measures by combination counts; accumulating in
+    38 digits keeps intermediate products and partial sums from overflowing
+    64 bits, so only a final total beyond BIGINT can fail.
+    """
+    return F.sum(value.cast("decimal(38,0)")).cast("bigint")
+
+
 def weighted_sum(value: Column, weight: Column, name: str) -> Column:
     """``sum(value * weight)``: the sum over ``weight`` copies of each row.
 
@@ -45,4 +55,5 @@ def weighted_sum(value: Column, weight: Column, name: str) -> Column:
     categories, check-in days and reviews) are answered on one row per
     entity, weighted by its number of combinations.
     """
-    return F.sum(value * weight).cast("bigint").alias(name)
+    product = value.cast("decimal(38,0)") * weight.cast("decimal(38,0)")
+    return F.sum(product).cast("bigint").alias(name)

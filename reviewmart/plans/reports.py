@@ -21,19 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions.dates import weekday_name
-from reviewmart.operators.aggregate import cube_totals, rollup_totals, weighted_sum
+from reviewmart.operators.aggregate import cube_totals, exact_sum, rollup_totals, weighted_sum
 from reviewmart.operators.ranking import ordered, top_k, top_k_per_group
 from reviewmart.plans.warehouse import Warehouse
 
 
 def _user_rows() -> F.Column:
-    """Fact rows per user: reviews times elite years."""
-    return F.col("n_reviews") * F.col("n_elite_years")
+    """Fact rows per user: reviews times elite years (38 digits, no overflow)."""
+    return F.col("n_reviews").cast("decimal(38,0)") * F.col("n_elite_years").cast("decimal(38,0)")
 
 
 def _business_rows() -> F.Column:
-    """Fact rows per business: categories x check-in days x clean reviews."""
-    return F.col("n_categories") * F.col("n_checkin_days") * F.col("n_reviews")
+    """Fact rows per business: categories x check-in days x clean reviews (38 digits)."""
+    d = "decimal(38,0)"
+    return F.col("n_categories").cast(d) * F.col("n_checkin_days").cast(d) * F.col("n_reviews").cast(d)
 
 
 def _with_location(wh: Warehouse, df: DataFrame) -> DataFrame:
@@ -58,9 +59,7 @@ def reviews_by_name(wh: Warehouse) -> DataFrame:
 
 
 def _signup_date_rows(wh: Warehouse) -> DataFrame:
-    return wh.user_summary.groupBy("member_since").agg(
-        F.sum(_user_rows()).cast("bigint").alias("frequency")
-    )
+    return wh.user_summary.groupBy("member_since").agg(exact_sum(_user_rows()).alias("frequency"))
 
 
 def signup_dates(wh: Warehouse) -> DataFrame:
@@ -150,10 +149,15 @@ def _category_weighted(wh: Warehouse, measure: str, name: str, k: int = 100) ->
     once per category, as the fact join does).
     """
     s = wh.business_summary.select(
-        "business_id", (F.col(measure) * F.col("n_checkin_days") * F.col("n_reviews")).alias("w")
+        "business_id",
+        (
+            F.col(measure).cast("decimal(38,0)")
+            * F.col("n_checkin_days").cast("decimal(38,0)")
+            * F.col("n_reviews").cast("decimal(38,0)")
+        ).alias("w"),
     )
     rows = wh.dim_category.select("business_id", "category").join(s, "business_id")
-    cubed = cube_totals(rows, ["category"], [F.sum("w").cast("bigint").alias(name)])
+    cubed = cube_totals(rows, ["category"], [exact_sum(F.col("w")).alias(name)])
     return top_k(cubed, [(name, "desc")], k)
 
 
@@ -175,14 +179,14 @@ def category_tips(wh: Warehouse) -> DataFrame:
 def visits(wh: Warehouse) -> DataFrame:
     """Fact rows per business name with a grand total; the ten largest."""
     s = wh.business_summary.where(F.col("business_name").isNotNull())
-    rolled = rollup_totals(s, ["business_name"], [F.sum(_business_rows()).cast("bigint").alias("num_visits")])
+    rolled = rollup_totals(s, ["business_name"], [exact_sum(_business_rows()).alias("num_visits")])
     return top_k(rolled, [("num_visits", "desc")], 10)
 
 
 def _visits_area(wh: Warehouse, area: str) -> DataFrame:
     s = _with_location(wh, wh.business_summary.where(F.col("business_name").isNotNull()))
     rolled = rollup_totals(
-        s, [area, "business_name"], [F.sum(_business_rows()).cast("bigint").alias("num_visits")]
+        s, [area, "business_name"], [exact_sum(_business_rows()).alias("num_visits")]
     )
     return top_k(rolled, [(area, "asc"), ("num_visits", "desc")], 10)
 
