@@ -28,7 +28,13 @@ def plan(df, mode="simple") -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("name", REPORTS + ["fact_business", "fact_users", "source_quality_report"])
+OTHER_JOBS = [
+    "fact_business", "fact_users", "source_quality_report", "reviews_per_year", "checkin_hours",
+    "approx_distinct_reviewers_per_city", "approx_review_length_quantiles", "approx_busiest_businesses",
+]
+
+
+@pytest.mark.parametrize("name", REPORTS + OTHER_JOBS)
 def test_no_cartesian_product_or_python(spark, name):
     text = plan(getattr(jobs, name)(spark, data("sf0.001")))
     for bad in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]:
