@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.llm.hashing import mix, run_hashes, text_slices, word_hashes
-from reviewmart.llm.packed import bucket_count, deal, gathered, pack
+from reviewmart.llm.packed import bucket_count, deal, gathered, pack, unpack
 from reviewmart.llm.tables import written
 
 SEED_WORDS = 6
@@ -77,15 +77,18 @@ def repeats(docs: DataFrame, find: Callable, with_first: bool, buckets: int) ->
         _, reported = settle(gathered(rows.loc[~told, "items"]).view(np.uint64), owners, places)
         owners = np.concatenate([owners[reported], gathered(rows.loc[told, "owners"])])
         places = np.concatenate([places[reported], gathered(rows.loc[told, "places"])])
+        return deal(mix(owners.view(np.uint64)), {"owners": owners, "places": places}, buckets)
+
+    def by_document(rows: pd.DataFrame) -> pd.DataFrame:
+        owners, places = gathered(rows["owners"]), gathered(rows["places"])
         order = np.argsort(owners, kind="stable")
         owners, places = owners[order], places[order]
         cuts = np.flatnonzero(np.diff(owners, prepend=~owners[:1], append=~owners[-1:])).tolist()
         return pd.DataFrame({"doc_id": owners[cuts[:-1]], "places": [pack(places[a:b]) for a, b in zip(cuts, cuts[1:])]})
 
     shown = docs.mapInPandas(show, "bucket long, items binary, owners binary, places binary")
-    met = shown.groupBy("bucket").applyInPandas(meet, "doc_id long, places binary")
-    # One row per document and bucket; a document has no more of them than words.
-    return met.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    met = shown.groupBy("bucket").applyInPandas(meet, "bucket long, owners binary, places binary")
+    return met.groupBy("bucket").applyInPandas(by_document, "doc_id long, places binary")
 
 
 def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
@@ -110,7 +113,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     def windows_around(row, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         seeds = run_hashes(words, SEED_WORDS)
         shared = np.full(len(seeds), LAST)
-        places = gathered(row.places)
+        places = unpack(row.places)
         shared[places] = seeds[places]
         extended = np.flatnonzero(sliding(shared, per_window, np.minimum) == sliding(seeds, per_window, np.minimum))
         return run_hashes(words, window_words)[extended], extended
@@ -118,13 +121,13 @@ def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     @F.pandas_udf("kept_text string, n_words long, n_removed long")
     def without(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, blobs in zip(texts, places):
+        for text, packed in zip(texts, places):
             words = (text or "").encode().split()
-            if blobs is None:
+            if packed is None:
                 rows.append((b" ".join(words).decode(), len(words), 0))
                 continue
             starts = np.zeros(len(words) + 1, np.int64)
-            begin = np.unique(gathered(blobs))
+            begin = np.unique(unpack(packed))
             starts[begin] += 1
             starts[begin + window_words] -= 1
             gone = np.cumsum(starts)[:-1] > 0
