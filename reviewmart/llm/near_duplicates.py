@@ -1,15 +1,15 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams (shingles).
 
-Each set of shingles becomes a long parity sketch: a shingle flips one bit, so two
-sketches differ in at most as many bits as the sets differ in shingles.  Sketches
-are compared within bands of set size.  A band cuts them into blocks, about one
-shingle each.  Sets similar enough differ in at most D shingles, so of D + 1
-blocks that both would show first, one is equal (pigeonhole).  Documents meet on
-equal blocks, and the whole sets decide.
-
-Blocks made of shingles that many documents share come last in the order in which
-blocks are shown.  A common passage thus brings no documents together that have
-enough other text.
+Each set of shingles becomes a parity sketch: a shingle flips the bit that its hash
+names, so two sketches differ in at most as many bits as the sets differ in
+shingles.  Documents first meet on the full sketch of 2^63 bits, cut into blocks so
+small that a block holds one shingle.  Sets similar enough differ in at most D
+shingles, so of the D + 1 blocks that each shows first, one is equal (pigeonhole).
+This happens within bands of set size.  Short sketches then rule out most pairs
+that met by chance, and the whole sets decide.
+
+Shingles that many documents share come last in the order in which blocks are
+shown.  A common passage thus brings no documents together that have enough other text.
 """
 
 from __future__ import annotations
@@ -26,11 +26,10 @@ from reviewmart.llm.hashing import mix, run_hashes, text_slices, word_hashes
 from reviewmart.llm.packed import bucket_count, deal, gathered
 from reviewmart.llm.tables import written
 
-#: A shingle in more than this share of documents is common.  It bounds the list of common shingles that tasks
-#: get: a document has some hundred shingles, so no more than some hundred times 1000 are as frequent.
-COMMON_SHARE = 1 / 1000
-SMALL_SET = 64
-GROUP_MEMBERS = 500
+#: So many of the most frequent shingles count as common; tasks hold them, 8 bytes each.
+MOST_COMMON = 1 << 20
+#: So often each document is compared with one other that shows an equal block, before all pairs still apart are.
+PIVOT_TURNS = 3
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
@@ -51,7 +50,8 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
 
 
 def band(size: int) -> int:
-    return 0 if size < SMALL_SET else 1 + ((size // SMALL_SET).bit_length() - 1) // 2
+    """Bands of set size begin at 1, 4, 16 and so on."""
+    return (size.bit_length() - 1) // 2
 
 
 def shown_blocks(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
@@ -61,25 +61,19 @@ def shown_blocks(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.n
     keys = []
     for scheme in range(band(n), band(largest) + 1):
         # The larger set of a pair lies in the band.  Sets of n and p shingles differ in at most (100 - percent) / (100 + percent) of n + p.
-        partner = min(largest, SMALL_SET * 4**scheme - 1)
+        partner = min(largest, 4 ** (scheme + 1) - 1)
         differ = (100 - percent) * (n + partner) // (100 + percent)
-        if scheme:
-            block = shingles >> np.uint64(64 - 6 - 2 * scheme)
-            first = np.flatnonzero(np.diff(block, prepend=~block[:1]))
-            content, shared = np.bitwise_xor.reduceat(shingles, first), np.bitwise_and.reduceat(common, first)
-            content = content ^ (block[first] << np.uint64(1))
-        else:
-            content, shared = shingles, common
-        # The top bit puts blocks with nothing but common shingles last.
-        shown = mix(content + np.uint64(scheme)) >> np.uint64(1) | shared.astype(np.uint64) << np.uint64(63)
-        if len(shown) > differ:
-            shown = np.partition(shown, differ)[: differ + 1]
-        else:  # too few blocks with shingles in them: an empty one may be the equal one
-            shown = np.append(shown, np.uint64(scheme))
-        keys.append(shown)
+        # The top bit puts common shingles last.
+        shown = mix(shingles + np.uint64(scheme)) >> np.uint64(1) | common.astype(np.uint64) << np.uint64(63)
+        keys.append(np.partition(shown, differ)[: differ + 1] if n > differ else shown)
     return np.concatenate(keys)
 
 
+def are_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are among the sorted ``known`` ones."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
+
+
 def profile(docs: DataFrame, words: int) -> DataFrame:
     """Set size and set hash of each document, and rows without ``doc_id`` that count frequent shingles."""
 
@@ -91,15 +85,16 @@ def profile(docs: DataFrame, words: int) -> DataFrame:
                 "hash": [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets],
                 "hash2": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
             }).astype("Int64")
-            values, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= max(3, len(sets) * COMMON_SHARE)
+            # Copies of one text count once.
+            values, counts = np.unique(np.concatenate(list({hash(s.tobytes()): s for s in sets}.values())), return_counts=True)
+            often = counts > 1
             yield pd.DataFrame({"doc_id": None, "n": counts[often], "hash": values[often].view(np.int64), "hash2": 0}).astype("Int64")
 
     return written(docs.mapInPandas(profiles, "doc_id long, n long, hash long, hash2 long"), "shingle_profile")
 
 
 def meetings(docs: DataFrame, common: np.ndarray, words: int, percent: int, buckets: int) -> DataFrame:
-    """``key``, ``doc`` and ``pivot``: documents that show an equal block, each with the first document at hand that does.
+    """``key``, ``common``, ``doc`` and ``pivot``: documents that show an equal block, each with the first document at hand that does.
 
     Documents of one batch meet in the task that reads them, and one of them
     stands for all in the shuffle.  A block that most documents show thus costs a
@@ -112,8 +107,7 @@ def meetings(docs: DataFrame, common: np.ndarray, words: int, percent: int, buck
             order, seen, keys, owners = np.argsort(ids, kind="stable"), set(), [], []
             sizes = [len(s) for s in sets]
             flat = np.concatenate(sets)
-            place = np.searchsorted(common, flat)
-            is_common = np.split(common[np.minimum(place, len(common) - 1)] == flat if len(common) else np.zeros(len(flat), bool), np.cumsum(sizes)[:-1])
+            is_common = np.split(are_in(flat, common), np.cumsum(sizes)[:-1])
             for i in order.tolist():
                 # Equal sets are known to be linked, so the first one is enough here.
                 if sizes[i] and (whole := hash(sets[i].tobytes())) not in seen:
@@ -126,8 +120,8 @@ def meetings(docs: DataFrame, common: np.ndarray, words: int, percent: int, buck
                 keys, owners = keys[order], owners[order]
                 first = np.diff(keys, prepend=~keys[:1]) != 0
                 pivots = owners[first][np.cumsum(first) - 1]
-                # A bucket tells its keys apart by 48 bits; whole sets are compared later.
-                short = (keys // np.uint64(buckets) & np.uint64((1 << 48) - 1)).view(np.int64)
+                # A bucket tells its keys apart by 48 bits, the lowest for a common shingle; whole sets are compared later.
+                short = ((keys // np.uint64(buckets) << np.uint64(1) & np.uint64((1 << 48) - 1)) | keys >> np.uint64(63)).view(np.int64)
                 yield deal(keys[first], {"keys": short[first], "docs": owners[first]}, buckets).assign(pivots=b"")
                 keys = short * buckets + (keys % np.uint64(buckets)).view(np.int64)
                 if not first.all():
@@ -144,39 +138,60 @@ def meetings(docs: DataFrame, common: np.ndarray, words: int, percent: int, buck
         first = np.diff(keys, prepend=~keys[:1]) != 0
         group = np.cumsum(first) - 1
         several = np.bincount(group)[group] > 1 if len(keys) else first
+        keys = np.concatenate([keys[several] * buckets + bucket, gathered(met["keys"])])
         return pd.DataFrame({
-            "key": np.concatenate([keys[several] * buckets + bucket, gathered(met["keys"])]),
+            "key": keys, "common": keys // buckets % 2 == 1,
             "doc": np.concatenate([docs[several], gathered(met["docs"])]),
             "pivot": np.concatenate([docs[first][group[several]] if len(keys) else docs, gathered(met["pivots"])]),
         })
 
     shown = docs.mapInPandas(show, "bucket long, keys binary, docs binary, pivots binary")
-    return written(shown.groupBy("bucket").applyInPandas(meet, "key long, doc long, pivot long"), "near_duplicate_meetings")
+    return written(shown.groupBy("bucket").applyInPandas(meet, "key long, common boolean, doc long, pivot long"), "near_duplicate_meetings")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose whole ``sets`` are similar enough.
+def sketch(shingles: np.ndarray) -> bytes:
+    """Parity sketch: a shingle flips the bit that its hash names, of four to eight bits per shingle."""
+    bits = max(512, 1 << (4 * len(shingles)).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
 
-    Pairs with one ``b`` share its set; a ``b`` with many is split over groups of about ``GROUP_MEMBERS``.
+
+def fewest_differences(a: bytes, b: bytes) -> int:
+    """Hamming distance of two sketches: the sets differ in that many shingles at least.
+
+    A longer sketch is folded to the other's length, which gives its set's shorter sketch.
     """
-    sizes = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / GROUP_MEMBERS).alias("parts"))
-    dealt = pairs.join(sizes, "b").withColumn("part", F.pmod(F.xxhash64("a"), "parts"))
-    asked = dealt.select(F.col("a").alias("doc_id"), "b", "part").unionByName(dealt.select(F.col("b").alias("doc_id"), "b", "part").distinct())
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        is_pivot = rows["doc_id"] == rows["b"]
-        pivot = np.frombuffer(rows.loc[is_pivot, "shingles"].iloc[0], np.uint64)
-        similar = []
-        for doc, data in zip(rows.loc[~is_pivot, "doc_id"], rows.loc[~is_pivot, "shingles"]):
-            own = np.frombuffer(data, np.uint64)
-            if 100 * min(len(own), len(pivot)) >= percent * max(len(own), len(pivot)):
-                place = np.minimum(np.searchsorted(pivot, own), len(pivot) - 1)
-                both = int((pivot[place] == own).sum())
-                if 100 * both >= percent * (len(own) + len(pivot) - both):
-                    similar.append(doc)
-        return pd.DataFrame({"a": pd.Series(similar, dtype="int64"), "b": rows["b"].iloc[0]})
-
-    return asked.join(sets, "doc_id").groupBy("b", "part").applyInPandas(compare, "a long, b long")
+    a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    while len(a) > len(b):
+        a = a[: len(a) // 2] ^ a[len(a) // 2 :]
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that are similar enough: first by their sketches, then by the whole sets."""
+
+    @F.pandas_udf("boolean")
+    def may_link(a: pd.Series, n: pd.Series, b: pd.Series, m: pd.Series) -> pd.Series:
+        return pd.Series([(100 + percent) * fewest_differences(*x) <= (100 - percent) * size for x, size in zip(zip(a, b), n + m)], dtype=bool)
+
+    @F.pandas_udf("boolean")
+    def link(a: pd.Series, b: pd.Series) -> pd.Series:
+        out = []
+        for x, y in zip(a, b):
+            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+            out.append(100 * both >= percent * (len(x) + len(y) - both))
+        return pd.Series(out, dtype=bool)
+
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+        return pairs
+
+    sized = with_both(pairs, "n", "sketch").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    close = written(sized.where(may_link("sketch_a", "n_a", "sketch_b", "n_b")).select("a", "b"), "near_duplicate_pairs")
+    return written(with_both(close, "shingles").where(link("shingles_a", "shingles_b")).select("a", "b"), "near_duplicate_links")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -184,39 +199,58 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
 
     Two documents link when their shingle sets have at least ``percent`` % of
     their union in common.  A null text, or one without words, has an empty set and no
-    links.  Rows without a ``doc_id`` are left out.  Every link counts: groups are joined
-    through a first document each, and where such a group ends up in several
-    components, all pairs across them are compared as well.
+    links.  Rows without a ``doc_id`` are left out.  Every link counts: where documents
+    that met are in several components after a first comparison each, all pairs
+    across the components are compared as well.
     """
     spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     rows = profile(docs, words)
     own = rows.where("doc_id is not null")
-    n_docs, n_shingles = own.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    often = rows.where("doc_id is null").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= max(3, n_docs * COMMON_SHARE))
+    n_shingles = own.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    often = rows.where("doc_id is null").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 2").orderBy(F.desc("n"), "hash").limit(MOST_COMMON)
     common = np.sort(often.select("hash").toPandas()["hash"].to_numpy(np.int64).view(np.uint64))
 
     met = meetings(docs, common, words, percent, bucket_count(spark, n_shingles * 5))
-    pairs = written(met.select(F.col("doc").alias("a"), F.col("pivot").alias("b")).where("a != b").distinct(), "near_duplicate_pairs")
     equal = own.where("n > 0").groupBy("n", "hash", "hash2").agg(F.min("doc_id").alias("b"))
     equal = own.join(equal, ["n", "hash", "hash2"]).select(F.col("doc_id").alias("a"), "b").where("a != b")
 
     def to_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, texts in text_slices(frames):
-            yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "shingles": [s.tobytes() for s in shingle_sets(texts, words)]})
-
-    compared = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = written(docs.join(compared, "doc_id", "left_semi").mapInPandas(to_sets, "doc_id long, shingles binary"), "shingle_sets")
-    links = written(verified(pairs, sets, percent).unionByName(equal), "near_duplicate_links")
-    found = connected_components(links)
-
-    placed = met.select("key", F.col("doc").alias("node")).join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = written(placed.join(split, "key").distinct(), "near_duplicate_apart")
-    across = apart.select("key", F.col("node").alias("b"), F.col("component").alias("other")).join(apart, "key").where("other < component")
-    more = written(across.select(F.col("node").alias("a"), "b").distinct().join(pairs, ["a", "b"], "left_anti"), "near_duplicate_pairs")
-    more = written(verified(more, sets, percent), "near_duplicate_links")
+            sets = shingle_sets(texts, words)
+            yield pd.DataFrame({
+                "doc_id": frame["doc_id"].to_numpy(), "n": [len(s) for s in sets], "n_common": [int(are_in(s, common).sum()) for s in sets],
+                "sketch": [sketch(s) for s in sets], "shingles": [s.tobytes() for s in sets],
+            })
+
+    members = met.where("doc != pivot").select("key", "common", F.explode(F.array("doc", "pivot")).alias("node")).distinct()
+    members = written(members, "near_duplicate_members")
+    compared = members.select(F.col("node").alias("doc_id")).distinct()
+    sets = docs.join(compared, "doc_id", "left_semi").mapInPandas(to_sets, "doc_id long, n long, n_common long, sketch binary, shingles binary")
+    sets = written(sets, "shingle_sets")
+
+    links = written(equal, "near_duplicate_links")
+    for turn in range(PIVOT_TURNS + 1):
+        found = connected_components(links)
+        placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        # Only blocks whose documents are still apart matter.
+        apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("pivot"))
+        apart = apart.where("low < high")
+        if turn < PIVOT_TURNS:
+            pairs = placed.join(apart.select("key", "pivot"), "key").where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+        else:
+            # Documents that show a common shingle may still share a rarer one, and then they also meet on that.  Here it is
+            # enough to compare those that are similar if they share nothing but common shingles, and all of these.
+            sizes = sets.select(F.col("doc_id").alias("node"), "n", "n_common")
+            left = placed.join(apart.select("key"), "key").join(sizes, "node").where(~F.col("common") | (100 * F.col("n_common") >= percent * F.col("n")))
+            left = written(left, "near_duplicate_members")
+            other = left.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", "n_common")])
+            enough = (100 + percent) * F.least("n_common", "n_common_b") >= percent * (F.col("n") + F.col("n_b"))
+            pairs = left.join(other, "key").where((F.col("component") < F.col("component_b")) & (~F.col("common") | enough))
+            pairs = pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+        more = verified(written(pairs.distinct(), "near_duplicate_pairs"), sets, percent)
+        links = links.unionByName(more)
     if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+        found = connected_components(links)
     return own.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
