@@ -77,7 +77,8 @@ def repeats(docs: DataFrame, find: Callable, with_first: bool, buckets: int) ->
         _, reported = settle(gathered(rows.loc[~told, "items"]).view(np.uint64), owners, places)
         owners = np.concatenate([owners[reported], gathered(rows.loc[told, "owners"])])
         places = np.concatenate([places[reported], gathered(rows.loc[told, "places"])])
-        return deal(mix(owners.view(np.uint64)), {"owners": owners, "places": places}, buckets)
+        # Fewer buckets than before: what is left is small, and every task writes a row for each.
+        return deal(mix(owners.view(np.uint64)), {"owners": owners, "places": places}, 1 + buckets // 8)
 
     def by_document(rows: pd.DataFrame) -> pd.DataFrame:
         owners, places = gathered(rows["owners"]), gathered(rows["places"])
