@@ -94,7 +94,7 @@ def profile(docs: DataFrame, words: int) -> DataFrame:
 
 
 def meetings(docs: DataFrame, common: np.ndarray, words: int, percent: int, buckets: int) -> DataFrame:
-    """``key``, ``common``, ``doc`` and ``pivot``: documents that show an equal block, each with the first document at hand that does.
+    """``key``, ``common`` and ``node``: the documents that show an equal block, and whether it holds a common shingle.
 
     Documents of one batch meet in the task that reads them, and one of them
     stands for all in the shuffle.  A block that most documents show thus costs a
@@ -138,15 +138,15 @@ def meetings(docs: DataFrame, common: np.ndarray, words: int, percent: int, buck
         first = np.diff(keys, prepend=~keys[:1]) != 0
         group = np.cumsum(first) - 1
         several = np.bincount(group)[group] > 1 if len(keys) else first
-        keys = np.concatenate([keys[several] * buckets + bucket, gathered(met["keys"])])
-        return pd.DataFrame({
-            "key": keys, "common": keys // buckets % 2 == 1,
-            "doc": np.concatenate([docs[several], gathered(met["docs"])]),
-            "pivot": np.concatenate([docs[first][group[several]] if len(keys) else docs, gathered(met["pivots"])]),
-        })
+        met = {name: gathered(met[name]) for name in ("keys", "docs", "pivots")}
+        keys = np.concatenate([keys[several] * buckets + bucket, met["keys"], met["keys"]])
+        return pd.DataFrame({"key": keys, "common": keys // buckets % 2 == 1, "node": np.concatenate([docs[several], met["docs"], met["pivots"]])})
 
     shown = docs.mapInPandas(show, "bucket long, keys binary, docs binary, pivots binary")
-    return written(shown.groupBy("bucket").applyInPandas(meet, "key long, common boolean, doc long, pivot long"), "near_duplicate_meetings")
+    met = written(shown.groupBy("bucket").applyInPandas(meet, "key long, common boolean, node long"), "near_duplicate_meetings")
+    # Near duplicates show many equal blocks; of those with the same documents, one is enough.
+    same = met.groupBy("key", "common").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node") % (1 << 40)).alias("nodes"), F.min("node").alias("least"))
+    return written(met.join(same.groupBy("common", "n", "nodes", "least").agg(F.min("key").alias("key")).select("key"), "key"), "near_duplicate_members")
 
 
 def sketch(shingles: np.ndarray) -> bytes:
@@ -168,30 +168,37 @@ def fewest_differences(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(a ^ b).sum())
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) that are similar enough: first by their sketches, then by the whole sets."""
+def with_both(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` with the ``columns`` of either document."""
+    for side in ("a", "b"):
+        pairs = pairs.join(rows.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs
+
+
+def may_link(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that set sizes and sketches don't rule out."""
 
     @F.pandas_udf("boolean")
-    def may_link(a: pd.Series, n: pd.Series, b: pd.Series, m: pd.Series) -> pd.Series:
+    def close(a: pd.Series, n: pd.Series, b: pd.Series, m: pd.Series) -> pd.Series:
         return pd.Series([(100 + percent) * fewest_differences(*x) <= (100 - percent) * size for x, size in zip(zip(a, b), n + m)], dtype=bool)
 
+    sized = with_both(pairs, sketches, "n", "sketch").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    return written(sized.where(close("sketch_a", "n_a", "sketch_b", "n_b")).select("a", "b"), "near_duplicate_pairs")
+
+
+def link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose whole sets are similar enough."""
+
     @F.pandas_udf("boolean")
-    def link(a: pd.Series, b: pd.Series) -> pd.Series:
+    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(a, b):
             x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+            both = int(are_in(x, y).sum())
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
-        return pairs
-
-    sized = with_both(pairs, "n", "sketch").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    close = written(sized.where(may_link("sketch_a", "n_a", "sketch_b", "n_b")).select("a", "b"), "near_duplicate_pairs")
-    return written(with_both(close, "shingles").where(link("shingles_a", "shingles_b")).select("a", "b"), "near_duplicate_links")
+    return written(with_both(pairs, sets, "shingles").where(similar("shingles_a", "shingles_b")).select("a", "b"), "near_duplicate_links")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -210,24 +217,23 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
     often = rows.where("doc_id is null").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 2").orderBy(F.desc("n"), "hash").limit(MOST_COMMON)
     common = np.sort(often.select("hash").toPandas()["hash"].to_numpy(np.int64).view(np.uint64))
 
-    met = meetings(docs, common, words, percent, bucket_count(spark, n_shingles * 5))
+    members = meetings(docs, common, words, percent, bucket_count(spark, n_shingles * 5))
     equal = own.where("n > 0").groupBy("n", "hash", "hash2").agg(F.min("doc_id").alias("b"))
     equal = own.join(equal, ["n", "hash", "hash2"]).select(F.col("doc_id").alias("a"), "b").where("a != b")
 
-    def to_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def to_sketches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, texts in text_slices(frames):
             sets = shingle_sets(texts, words)
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"].to_numpy(), "n": [len(s) for s in sets], "n_common": [int(are_in(s, common).sum()) for s in sets],
-                "sketch": [sketch(s) for s in sets], "shingles": [s.tobytes() for s in sets],
-            })
+            counts = {"n": [len(s) for s in sets], "n_common": [int(are_in(s, common).sum()) for s in sets]}
+            yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), **counts, "sketch": [sketch(s) for s in sets]})
 
-    members = met.where("doc != pivot").select("key", "common", F.explode(F.array("doc", "pivot")).alias("node")).distinct()
-    members = written(members, "near_duplicate_members")
-    compared = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = docs.join(compared, "doc_id", "left_semi").mapInPandas(to_sets, "doc_id long, n long, n_common long, sketch binary, shingles binary")
-    sets = written(sets, "shingle_sets")
+    def to_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, texts in text_slices(frames):
+            yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "shingles": [s.tobytes() for s in shingle_sets(texts, words)]})
 
+    met = docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sketches = written(met.mapInPandas(to_sketches, "doc_id long, n long, n_common long, sketch binary"), "shingle_sketches")
+    sets = spark.createDataFrame([], "doc_id long, shingles binary")
     links = written(equal, "near_duplicate_links")
     for turn in range(PIVOT_TURNS + 1):
         found = connected_components(links)
@@ -240,14 +246,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
         else:
             # Documents that show a common shingle may still share a rarer one, and then they also meet on that.  Here it is
             # enough to compare those that are similar if they share nothing but common shingles, and all of these.
-            sizes = sets.select(F.col("doc_id").alias("node"), "n", "n_common")
+            sizes = sketches.select(F.col("doc_id").alias("node"), "n", "n_common")
             left = placed.join(apart.select("key"), "key").join(sizes, "node").where(~F.col("common") | (100 * F.col("n_common") >= percent * F.col("n")))
             left = written(left, "near_duplicate_members")
             other = left.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", "n_common")])
             enough = (100 + percent) * F.least("n_common", "n_common_b") >= percent * (F.col("n") + F.col("n_b"))
             pairs = left.join(other, "key").where((F.col("component") < F.col("component_b")) & (~F.col("common") | enough))
             pairs = pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b"))
-        more = verified(written(pairs.distinct(), "near_duplicate_pairs"), sets, percent)
+        pairs = may_link(written(pairs.distinct(), "near_duplicate_pairs"), sketches, percent)
+        # Whole sets are made for the few documents that get this far, once for each.
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sets, "doc_id", "left_anti")
+        chosen = docs.join(written(asked, "near_duplicate_documents"), "doc_id", "left_semi")
+        sets = sets.unionByName(written(chosen.mapInPandas(to_sets, "doc_id long, shingles binary"), "shingle_sets"))
+        more = link(pairs, sets, percent)
         links = links.unionByName(more)
     if not more.isEmpty():
         found = connected_components(links)
