@@ -50,40 +50,31 @@ class ReviewStore:
                 return None
             raise
 
-    def _latest_base(self) -> tuple[int, str] | None:
+    def _latest_base(self) -> tuple[str, set[str]] | None:
+        """The newest base table and the merges that it covers."""
         bases = self._read_log("bases")
-        if bases is None:
-            return None
-        row = bases.orderBy(F.col("through").desc()).select("through", "path").first()
-        return (int(row["through"]), row["path"]) if row else None
+        row = None if bases is None else bases.orderBy(F.size("merges").desc()).first()
+        return (row["path"], set(row["merges"])) if row else None
 
-    def _committed_paths(self) -> list[str]:
-        """The latest base plus the merges committed after it."""
-        base = self._latest_base()
+    def _merges(self) -> set[str]:
         commits = self._read_log("commits")
-        merges = []
-        if commits is not None:
-            if base is not None:
-                commits = commits.where(F.col("batch_id") > base[0])
-            merges = [r["path"] for r in commits.select("path").collect()]  # one row per merged batch
-        return ([base[1]] if base else []) + merges
+        return set() if commits is None else {r["path"] for r in commits.select("path").collect()}  # one row per merged batch
+
+    def _committed_paths(self) -> list[str]:
+        """The latest base plus the merges that it does not cover, whatever their batch ids."""
+        base, covered = self._latest_base() or (None, set())
+        return ([base] if base else []) + sorted(self._merges() - covered)
 
     def compact(self) -> bool:
         """Write the current best copies as a new base covering every committed merge."""
-        commits = self._read_log("commits")
-        if commits is None:
-            return False
-        through = commits.agg(F.max("batch_id")).first()[0]
-        base = self._latest_base()
-        if base is not None and base[0] >= through:
+        merges, base = self._merges(), self._latest_base()
+        if not merges or (base is not None and merges == base[1]):
             return False
         attempt = uuid.uuid4().hex
         path = f"{self.root}/base/{attempt}"
         self.rows().write.mode("errorifexists").parquet(path)
-        marker = self.spark.createDataFrame([(path,)], "path string")
-        marker.coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.root}/bases/through={through}/attempt={attempt}"
-        )
+        marker = self.spark.createDataFrame([(path, sorted(merges))], "path string, merges array<string>")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/bases/attempt={attempt}")
         return True
 
     def is_committed(self, batch_id: int) -> bool:

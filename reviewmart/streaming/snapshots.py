@@ -10,7 +10,9 @@ has to be deleted.
 Layout under the table root::
 
     data/batch_id=<n>/attempt=<uuid>/     snapshot written by one attempt
-    commits/batch_id=<n>/attempt=<uuid>/  one row naming the committed attempt
+    commits/batch_id=<n>/attempt=<uuid>/  one row naming the committed attempt and its place in the order of commits
+
+Batch ids only tell batches apart; they may come in any order.
 """
 
 from __future__ import annotations
@@ -39,19 +41,19 @@ class SnapshotTable:
             raise
 
     def latest_commit(self) -> tuple[int, str] | None:
-        """(batch id, snapshot path) of the newest committed batch."""
+        """(place in the order of commits, snapshot path) of the last commit."""
         commits = self._commits()
         if commits is None:
             return None
-        row = commits.orderBy(F.col("batch_id").desc()).select("batch_id", "path").first()
-        return (int(row["batch_id"]), row["path"]) if row else None
+        row = commits.orderBy(F.col("place").desc()).select("place", "path").first()
+        return (int(row["place"]), row["path"]) if row else None
 
     def is_committed(self, batch_id: int) -> bool:
         commits = self._commits()
         return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def latest(self) -> DataFrame:
-        """The newest committed snapshot (empty before the first commit)."""
+        """The snapshot committed last (empty before the first commit)."""
         commit = self.latest_commit()
         if commit is None:
             return self.spark.createDataFrame([], self.schema)
@@ -66,7 +68,8 @@ class SnapshotTable:
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
             "errorifexists"
         ).parquet(path)
-        marker = self.spark.createDataFrame([(path,)], "path string")
+        last = self.latest_commit()
+        marker = self.spark.createDataFrame([(path, last[0] + 1 if last else 0)], "path string, place long")
         marker.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/commits/batch_id={batch_id}/attempt={attempt}"
         )

@@ -101,3 +101,17 @@ def test_incremental_merges_do_not_depend_on_the_cut(spark, tmp_path):
                 assert not store.compact()
         assert as_set(store.dim_review()) == want_dim
         assert as_set(store.totals.latest()) == want_totals
+
+
+def test_merges_in_any_order_of_batch_ids_lose_nothing(spark, tmp_path):
+    rows = review_rows()
+    df = spark.createDataFrame(rows, REVIEW)
+    cuts = [0, 12, 33, 50, len(rows)]
+    for n, ids in enumerate([[0, 2, 1, 3], [3, 1, 0, 2]]):
+        store = ReviewStore(spark, str(tmp_path / f"store{n}"))
+        for i in ids:
+            assert store.merge(spark.createDataFrame(rows[cuts[i]:cuts[i + 1]], REVIEW), i)
+            if i == 2 - n:
+                assert store.compact()
+        assert as_set(store.dim_review()) == as_set(dim_review(dedup_reviews(df)))
+        assert as_set(store.totals.latest()) == as_set(expected_totals(spark, df))
