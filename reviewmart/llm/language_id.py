@@ -98,7 +98,8 @@ def learn_prototypes(labelled: DataFrame, dims: int = 1024, texts_per_language:
                 vectors = unit(text_vectors(texts, dims)[0])
                 for lang in set(langs[start : start + len(texts)]):
                     total[lang] = total.get(lang, 0) + vectors[langs[start : start + len(texts)] == lang].sum(0)
-        yield pd.DataFrame({"lang": list(total), "bundle": [v.astype(np.float64) for v in total.values()]})
+        if total:
+            yield pd.DataFrame({"lang": list(total), "bundle": [v.astype(np.float64) for v in total.values()]})
 
     prototypes: dict[str, np.ndarray] = {}
     for row in chosen.mapInPandas(bundle, "lang string, bundle array<double>").toLocalIterator():
