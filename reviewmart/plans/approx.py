@@ -54,10 +54,12 @@ def approx_review_length_quantiles(clean: DataFrame, categories: DataFrame) -> D
 def approx_busiest_businesses(reviews: DataFrame, share: float = 0.01) -> DataFrame:
     """Businesses holding at least ``share`` of all reviews, with their review counts.
 
+    Reviews without a business count towards all reviews, but are no business.
+
     The per-business counts are exact: a partial aggregation already keeps
     one row per business and partition, so there is nothing to gain from a
     frequency sketch, and exact counts are within any error bound.
     """
-    per_business = reviews.groupBy("business_id").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
+    per_business = reviews.where("business_id is not null").groupBy("business_id").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
     total = reviews.agg(F.count(F.lit(1))).scalar()
     return per_business.where(F.col("reviews") >= total * F.lit(share))

@@ -46,7 +46,7 @@ def test_busiest_businesses_brute_force(spark):
     counts = {}
     for r in rows:
         counts[r.business_id] = counts.get(r.business_id, 0) + 1
-    want = {k: v for k, v in counts.items() if v >= 0.01 * len(rows)}
+    want = {k: v for k, v in counts.items() if k is not None and v >= 0.01 * len(rows)}
     got = {r.business_id: r.reviews for r in approx.approx_busiest_businesses(b.reviews).collect()}
     assert got == want
 

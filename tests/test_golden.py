@@ -161,3 +161,23 @@ def test_titled_reports(golden):
         ("b1", 2), ("b2", 1), ("b3", 1)]
     assert [(r.business_id, r.tips, r.compliments) for r in reports.most_tipped(wh).collect()] == [
         ("b1", 2, 3), ("b3", 1, 4), ("b2", 1, 0)]
+
+
+def test_reports_by_hand(golden):
+    """u1 has three reviews and two elite years, u2 two and one; b1 totals 8 stars, b2 4 and b3 2."""
+    _, wh = golden
+    assert rows(reports.signup_weekdays(wh)) == [("MONDAY", 2), ("MONDAY", 6)]
+    assert [tuple(r) for r in reports.users_by_fans(wh).collect()] == [("u1", "Sam", 10, 30), ("u2", "Sam", 3, 7)]
+    assert rows(reports.user_review_dates(wh)) == rows_of([
+        ("u1", D(2020, 1, 6), 4.5, "r1"), ("u1", D(2020, 2, 1), 4.5, "r3"), ("u1", D(2020, 4, 1), 4.5, "r6"),
+        ("u2", D(2020, 1, 7), 2.0, "r2"), ("u2", D(2020, 3, 2), 2.0, "r5")])
+    by_city = [("Dijon", "Cafe One", 8), ("Dijon", "Book Nook", 4), ("Lyon", "Cafe One", 2)]
+    assert [tuple(r) for r in reports.top_stars_city(wh).collect()] == by_city
+    assert [tuple(r) for r in reports.top_useful_city(wh).collect()] == by_city  # ranks stars, as its title does not say
+    assert [tuple(r) for r in reports.top_stars_state(wh).collect()] == [("BFC", "Cafe One", 8), ("BFC", "Book Nook", 4), ("ARA", "Cafe One", 2)]
+    assert [tuple(r) for r in reports.top_useful(wh).collect()] == [("Cafe One", 5), ("Cafe One", 3), ("Book Nook", 0)]
+    assert [tuple(r) for r in reports.top_useful_state(wh).collect()] == [("ARA", "Cafe One", 5), ("BFC", "Cafe One", 3), ("BFC", "Book Nook", 0)]
+    assert rows(reports.visits_city(wh)) == rows_of([
+        ("Dijon", None, 9, 1), ("Dijon", "Cafe One", 8, 0), ("Dijon", "Book Nook", 1, 0),
+        ("Lyon", "Cafe One", 1, 0), ("Lyon", None, 1, 1), (None, None, 10, 3)])
+    assert rows(reports.checkin_weekdays_city(wh)) == [("Dijon", "Monday", 2), ("Dijon", "Tuesday", 1), ("Lyon", "Sunday", 1)]
