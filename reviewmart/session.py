@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,13 +15,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that need to write intermediate tables (staging, stream checkpoints,
     default warehouse roots) put them below this folder, which every executor
-    can reach.  The setting is read from the session; it is never invented
-    here, because a machine-local folder would break on a cluster.
+    can reach.  Where it is not set, a session that runs on one machine
+    (master ``local``) gets a new temporary folder; on a cluster that would
+    break, so there it is an error.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.fullmatch(r"local(\[.*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all "
