@@ -31,10 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         links = written(relink(relink(links, True), False), "components")
         # Done when no node that is pointed at points on, and none points at two.
-        roots = links.select(F.col("b").alias("a")).distinct()
-        again = links.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a")
-        if links.join(roots, "a", "left_semi").select("a").unionByName(again).isEmpty():
-            break
+        ends = links.select(F.posexplode(F.array("a", "b")).alias("pointed_at", "node"))
+        if ends.groupBy("node").agg((F.sum(1 - F.col("pointed_at")) + F.max("pointed_at")).alias("n")).where("n > 1").isEmpty():
+            return members(links)
+
+
+def members(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of every id in ``links`` whose ``b`` are all smallest ids."""
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

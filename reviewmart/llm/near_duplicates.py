@@ -21,15 +21,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.llm.components import connected_components
+from reviewmart.llm.components import connected_components, members as placed_by
 from reviewmart.llm.hashing import mix, run_hashes, text_slices, word_hashes
 from reviewmart.llm.packed import bucket_count, deal, gathered
 from reviewmart.llm.tables import written
 
 #: So many of the most frequent shingles count as common; tasks hold them, 8 bytes each.
 MOST_COMMON = 1 << 20
-#: So often each document is compared with one other that shows an equal block, before all pairs still apart are.
+#: So often at most each document is compared with one other that shows an equal block, before all pairs still apart are.
 PIVOT_TURNS = 3
+#: A turn that links fewer pairs than this share of the documents is the last of them.
+LEAST_PROGRESS = 0.01
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
@@ -234,24 +236,26 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
     met = docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sketches = written(met.mapInPandas(to_sketches, "doc_id long, n long, n_common long, sketch binary"), "shingle_sketches")
     sets = spark.createDataFrame([], "doc_id long, shingles binary")
-    links = written(equal, "near_duplicate_links")
-    for turn in range(PIVOT_TURNS + 1):
-        found = connected_components(links)
+    # Equal sets point at their smallest id already.
+    found = placed_by(written(equal, "near_duplicate_links"))
+    n_met, turn, all_pairs = sketches.count(), 0, False
+    while True:
         placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         # Only blocks whose documents are still apart matter.
-        apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("pivot"))
+        apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
         apart = apart.where("low < high")
-        if turn < PIVOT_TURNS:
-            pairs = placed.join(apart.select("key", "pivot"), "key").where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+        if not all_pairs:
+            pairs = placed.join(apart.select("key", "pivot"), "key").where("component != pivot.component").select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
         else:
             # Documents that show a common shingle may still share a rarer one, and then they also meet on that.  Here it is
             # enough to compare those that are similar if they share nothing but common shingles, and all of these.
             sizes = sketches.select(F.col("doc_id").alias("node"), "n", "n_common")
             left = placed.join(apart.select("key"), "key").join(sizes, "node").where(~F.col("common") | (100 * F.col("n_common") >= percent * F.col("n")))
             left = written(left, "near_duplicate_members")
-            other = left.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", "n_common")])
+            other = left.select(F.col("key").alias("key_b"), *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", "n_common")])
             enough = (100 + percent) * F.least("n_common", "n_common_b") >= percent * (F.col("n") + F.col("n_b"))
-            pairs = left.join(other, "key").where((F.col("component") < F.col("component_b")) & (~F.col("common") | enough))
+            alike = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
+            pairs = left.join(other, (F.col("key") == F.col("key_b")) & (F.col("component") < F.col("component_b")) & alike & (~F.col("common") | enough))
             pairs = pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b"))
         pairs = may_link(written(pairs.distinct(), "near_duplicate_pairs"), sketches, percent)
         # Whole sets are made for the few documents that get this far, once for each.
@@ -259,9 +263,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
         chosen = docs.join(written(asked, "near_duplicate_documents"), "doc_id", "left_semi")
         sets = sets.unionByName(written(chosen.mapInPandas(to_sets, "doc_id long, shingles binary"), "shingle_sets"))
         more = link(pairs, sets, percent)
-        links = links.unionByName(more)
-    if not more.isEmpty():
-        found = connected_components(links)
+        n_more = more.count()
+        if n_more:
+            found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+        if all_pairs:
+            break
+        turn += 1
+        all_pairs = turn == PIVOT_TURNS or n_more < LEAST_PROGRESS * n_met
     return own.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
