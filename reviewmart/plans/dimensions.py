@@ -122,9 +122,9 @@ def _locations(businesses: DataFrame) -> DataFrame:
     )
 
 
-def location_link(businesses: DataFrame) -> DataFrame:
-    """``(business_id, location_id)`` for every business, shared addresses included."""
-    return _locations(businesses).select("business_id", location_key().alias("location_id"))
+def business_location_link(businesses: DataFrame) -> DataFrame:
+    """Every business with its own name and the ``location_id`` of its address, which others may share."""
+    return _locations(businesses).select("business_id", "business_name", location_key().alias("location_id"))
 
 
 def dim_location(businesses: DataFrame) -> DataFrame:
@@ -181,6 +181,11 @@ def elite_link(elite: DataFrame) -> DataFrame:
     )
 
 
+def user_elite_link(elite: DataFrame) -> DataFrame:
+    """Every user with their elite years and the ``elite_id`` of each, users without reviews included."""
+    return elite_link(elite).withColumn("elite_id", elite_key(F.col("year")))
+
+
 def dim_elite(elite: DataFrame) -> DataFrame:
     """One row per elite year, keyed by ``elite_id``."""
     years = elite.where(F.col("year").isNotNull()).select("year").distinct()

@@ -150,6 +150,21 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str | Non
     return build_tables(spark, read_sources(spark, source_dir), _root(spark, root), WAREHOUSE_TABLES)[1]
 
 
+def _stored(spark: SparkSession, source_dir: str, name: str, root: str | None) -> DataFrame:
+    run_path, _ = build_tables(spark, read_sources(spark, source_dir), _root(spark, root), [name])
+    return Warehouse.open(spark, run_path).table(name)
+
+
+def business_location_link(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the location of every business, also of those that reach no mart, and return the stored table."""
+    return _stored(spark, source_dir, "business_location_link", root)
+
+
+def user_elite_link(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the elite years of every user, also of those that reach no mart, and return the stored table."""
+    return _stored(spark, source_dir, "user_elite_link", root)
+
+
 # ----------------------------------------------------------------- reports
 
 
@@ -246,3 +261,17 @@ def checkin_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     from reviewmart.plans import trends
 
     return trends.checkin_hours(read_sources(spark, source_dir).checkin)
+
+
+def category_open_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import trends
+
+    tables = builder(spark, source_dir)
+    return trends.category_open_days(tables.dim_category, tables.businesses)
+
+
+def reviewer_activity_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import trends
+
+    tables = builder(spark, source_dir)
+    return trends.reviewer_activity_by_year(tables.reviews, tables.sources.elite)

@@ -394,6 +394,30 @@ SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS reviews, CAST(sum(stars)
        avg(stars) AS average_stars, CAST(sum(useful) AS BIGINT) AS useful
 FROM clean GROUP BY year(date) ORDER BY year""")
 
+CATEGORY_OPEN_DAYS = _with("""
+SELECT category, day, businesses, open_businesses, open_businesses / businesses AS open_share
+FROM (
+  SELECT c.category, h.day, count(*) AS businesses,
+         count(*) FILTER (regexp_full_match(h.hour, '\\s*[0-9]{1,2}:[0-9]{1,2}-[0-9]{1,2}:[0-9]{1,2}\\s*')
+                          AND regexp_replace(h.hour, '[\\s0:-]', '', 'g') <> '') AS open_businesses
+  FROM dim_category c JOIN unpivot_hours h USING (business_id) GROUP BY c.category, h.day)""")
+
+REVIEWER_ACTIVITY_BY_YEAR = _with("""
+SELECT user_id, CAST(year AS INTEGER) AS year, coalesce(reviews, 0) AS reviews, coalesce(elite, false) AS elite
+FROM (SELECT user_id, year(date) AS year, count(*) AS reviews FROM reviews_u
+      WHERE user_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
+FULL JOIN (SELECT DISTINCT user_id, year, true AS elite FROM elite WHERE year IS NOT NULL) USING (user_id, year)""")
+
+BUSINESS_LOCATION_LINK = _with("""
+SELECT b.business_id, b.name AS business_name, l.location_id
+FROM businesses_u b JOIN dim_location l
+  ON b.address IS NOT DISTINCT FROM l.location AND b.city IS NOT DISTINCT FROM l.city
+ AND b.state IS NOT DISTINCT FROM l.state AND b.postal_code IS NOT DISTINCT FROM l.postal_code
+ AND b.latitude IS NOT DISTINCT FROM l.latitude AND b.longitude IS NOT DISTINCT FROM l.longitude""")
+
+USER_ELITE_LINK = _with("""
+SELECT DISTINCT e.user_id, e.year, d.elite_id FROM elite e JOIN dim_elite d USING (year)""")
+
 CHECKIN_HOURS = f"""
 WITH items AS (
   SELECT business_id, unnest(string_split(date, ',')) AS item
@@ -461,4 +485,8 @@ REFERENCE_SQL = {
     "approx_busiest_businesses": APPROX_BUSIEST_BUSINESSES,
     "reviews_per_year": REVIEWS_PER_YEAR,
     "checkin_hours": CHECKIN_HOURS,
+    "category_open_days": CATEGORY_OPEN_DAYS,
+    "reviewer_activity_by_year": REVIEWER_ACTIVITY_BY_YEAR,
+    "business_location_link": BUSINESS_LOCATION_LINK,
+    "user_elite_link": USER_ELITE_LINK,
 }

@@ -24,7 +24,7 @@ HASH_FEATURES = 1 << 16
 def stars_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", toLowercase=True),
+            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{M}\p{N}_]+", toLowercase=True),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
             LogisticRegression(

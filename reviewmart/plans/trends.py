@@ -1,4 +1,4 @@
-"""Trend reports: review volume by year and visits by hour of day."""
+"""Trend reports: reviews and reviewers by year, visits by hour of day, open days by category."""
 
 from __future__ import annotations
 
@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions.dates import parse_date_prefix
+from reviewmart.sources.schemas import WEEKDAYS
 
 # A check-in item: a date, white space, then hours and minutes (seconds optional).
 CHECKIN_TIME = r"^\s*\d{4}-\d{1,2}-\d{1,2}\s+(\d{1,2}):\d{2}(:\d{2})?\s*$"
 
+OPENING_HOURS = r"^\s*[0-9]{1,2}:[0-9]{1,2}-[0-9]{1,2}:[0-9]{1,2}\s*$"
+# Midnight to midnight stands for days without opening hours.
+CLOSED_HOURS = r"^\s*00?:00?-00?:00?\s*$"
+
 
 def reviews_per_year(clean: DataFrame) -> DataFrame:
     """Clean reviews per calendar year: count, star total, average stars, useful votes."""
@@ -44,3 +49,30 @@ def checkin_hours(checkin: DataFrame) -> DataFrame:
     )
     triples = valid.where(F.col("hour").between(0, 23)).distinct()
     return triples.groupBy("hour").agg(F.count(F.lit(1)).cast("bigint").alias("visit_hours")).orderBy("hour")
+
+
+def category_open_days(categories: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Seven rows per category: how many of its businesses there are, and how many and what share open that day.
+
+    Businesses without hours count as not open.
+    """
+
+    def is_open(day: str) -> F.Column:
+        hours = F.col(f"hours.{day}")
+        return F.coalesce(hours.rlike(OPENING_HOURS) & ~hours.rlike(CLOSED_HOURS), F.lit(False))
+
+    # One row per business with seven flags, so days multiply only the finished category rows.
+    days = businesses.select("business_id", *[is_open(day).cast("bigint").alias(day) for day in WEEKDAYS])
+    totals = categories.join(days, "business_id").groupBy("category").agg(
+        F.count(F.lit(1)).alias("businesses"), *[F.sum(day).alias(day) for day in WEEKDAYS]
+    )
+    long = totals.unpivot(["category", "businesses"], WEEKDAYS, "day", "open_businesses")
+    return long.select("category", "day", "businesses", "open_businesses", (F.col("open_businesses") / F.col("businesses")).alias("open_share"))
+
+
+def reviewer_activity_by_year(reviews: DataFrame, elite: DataFrame) -> DataFrame:
+    """Per user and year with a review or elite status: the number of reviews and whether the user was elite."""
+    written = reviews.select("user_id", F.year("date").alias("year"), F.lit(1).alias("reviews"), F.lit(False).alias("elite"))
+    held = elite.select("user_id", "year", F.lit(0).alias("reviews"), F.lit(True).alias("elite"))
+    both = written.unionByName(held).where(F.col("user_id").isNotNull() & F.col("year").isNotNull())
+    return both.groupBy("user_id", "year").agg(F.sum("reviews").alias("reviews"), F.max("elite").alias("elite"))

@@ -70,6 +70,8 @@ TABLE_KEYS = {
     "user_summary": ["user_id"],
     "fact_users": ["user_id", "review_id", "elite_id"],
     "fact_business": ["category_id", "checkin_id", "review_id"],
+    "business_location_link": ["business_id"],
+    "user_elite_link": ["user_id", "year"],
 }
 
 # Fact columns that must find their dimension row: (fact, column, dimension).
@@ -130,8 +132,8 @@ class MartBuilder:
         return dimensions.dim_location(self.businesses)
 
     @cached_property
-    def location_link(self) -> DataFrame:
-        return dimensions.location_link(self.businesses)
+    def business_location_link(self) -> DataFrame:
+        return dimensions.business_location_link(self.businesses)
 
     @cached_property
     def dim_tip(self) -> DataFrame:
@@ -153,6 +155,10 @@ class MartBuilder:
     def elite_link(self) -> DataFrame:
         return dimensions.elite_link(self.sources.elite)
 
+    @cached_property
+    def user_elite_link(self) -> DataFrame:
+        return dimensions.user_elite_link(self.sources.elite)
+
     @cached_property
     def dim_elite(self) -> DataFrame:
         return dimensions.dim_elite(self.sources.elite)
