@@ -275,3 +275,10 @@ def reviewer_activity_by_year(spark: SparkSession, source_dir: str) -> DataFrame
 
     tables = builder(spark, source_dir)
     return trends.reviewer_activity_by_year(tables.reviews, tables.sources.elite)
+
+
+def late_review_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import trends
+
+    arrivals = spark.read.parquet(f"{source_dir}/review_arrival.parquet")
+    return trends.late_review_report(builder(spark, source_dir).reviews, arrivals)

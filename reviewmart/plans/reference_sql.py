@@ -2,7 +2,7 @@
 
 Each constant is one self-contained statement over the raw source tables,
 registered as views named ``business``, ``checkin``, ``tip``, ``review``,
-``reviewer`` and ``elite``.  The statements follow the definitions
+``reviewer``, ``elite`` and ``review_arrival``.  The statements follow the definitions
 literally - in particular the reports are computed over fully expanded wide
 facts - so they check the Spark plans, which avoid expanding the facts, by
 an independent route.  Row order is not part of the comparison; each ranked
@@ -408,6 +408,19 @@ FROM (SELECT user_id, year(date) AS year, count(*) AS reviews FROM reviews_u
       WHERE user_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
 FULL JOIN (SELECT DISTINCT user_id, year, true AS elite FROM elite WHERE year IS NOT NULL) USING (user_id, year)""")
 
+LATE_REVIEW_REPORT = _with("""
+SELECT months_late, count(*) AS reviews,
+       CAST(sum(count(*)) OVER (ORDER BY months_late) AS DOUBLE) / sum(count(*)) OVER () AS share_kept
+FROM (
+  SELECT CASE WHEN newest > date THEN CAST(ceil((newest - date) / 30.0) AS INTEGER) ELSE 0 END AS months_late
+  FROM (
+    SELECT date, max(date) OVER (PARTITION BY business_id ORDER BY arrived_at
+                                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS newest
+    FROM reviews_u JOIN (SELECT review_id, min(arrived_at) AS arrived_at FROM review_arrival
+                         WHERE arrived_at IS NOT NULL GROUP BY review_id) USING (review_id)
+    WHERE business_id IS NOT NULL AND date IS NOT NULL))
+GROUP BY months_late""")
+
 BUSINESS_LOCATION_LINK = _with("""
 SELECT b.business_id, b.name AS business_name, l.location_id
 FROM businesses_u b JOIN dim_location l
@@ -487,6 +500,7 @@ REFERENCE_SQL = {
     "checkin_hours": CHECKIN_HOURS,
     "category_open_days": CATEGORY_OPEN_DAYS,
     "reviewer_activity_by_year": REVIEWER_ACTIVITY_BY_YEAR,
+    "late_review_report": LATE_REVIEW_REPORT,
     "business_location_link": BUSINESS_LOCATION_LINK,
     "user_elite_link": USER_ELITE_LINK,
 }

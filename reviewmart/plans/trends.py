@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmart.functions.dates import parse_date_prefix
@@ -76,3 +76,30 @@ def reviewer_activity_by_year(reviews: DataFrame, elite: DataFrame) -> DataFrame
     held = elite.select("user_id", "year", F.lit(0).alias("reviews"), F.lit(True).alias("elite"))
     both = written.unionByName(held).where(F.col("user_id").isNotNull() & F.col("year").isNotNull())
     return both.groupBy("user_id", "year").agg(F.sum("reviews").alias("reviews"), F.max("elite").alias("elite"))
+
+
+def late_review_report(reviews: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Reviews by how many months (30 days, rounded up) they are older than the newest review that came before them.
+
+    A review arrives when ``arrivals`` first logs it and is compared with reviews
+    of its business that arrived strictly earlier.  ``share_kept`` is the share of
+    reviews that a stream waiting that many months for late data would keep.
+    """
+    first = arrivals.where(F.col("arrived_at").isNotNull()).groupBy("review_id").agg(F.min("arrived_at").alias("arrived_at"))
+    dated = reviews.select("review_id", "business_id", "date").where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
+    # Counted per date first, so the lists below are no longer than the calendar.
+    counts = dated.join(first, "review_id").groupBy("business_id", "arrived_at", "date").agg(F.count(F.lit(1)).alias("reviews"))
+    times = counts.groupBy("business_id", "arrived_at").agg(
+        F.max("date").alias("newest"), F.collect_list(F.struct("date", "reviews")).alias("dates")
+    ).withColumn("day", F.to_date("arrived_at"))
+    # A busy business is split by day of arrival; what came on earlier days takes one row per day.
+    earlier = lambda window: F.max("newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
+    days = times.groupBy("business_id", "day").agg(F.max("newest").alias("newest"))
+    days = days.select("business_id", "day", earlier(Window.partitionBy("business_id").orderBy("day")).alias("before_day"))
+    within = times.withColumn("within_day", earlier(Window.partitionBy("business_id", "day").orderBy("arrived_at")))
+    rows = within.join(days, ["business_id", "day"]).select(F.greatest("before_day", "within_day").alias("newest"), F.inline("dates"))
+    months = F.ceil(F.greatest(F.datediff("newest", "date"), F.lit(0)) / 30).cast("int")
+    report = rows.groupBy(months.alias("months_late")).agg(F.sum("reviews").alias("reviews"))
+    # One row per month of delay from here on.
+    kept = F.sum("reviews").over(Window.orderBy("months_late")) / F.sum("reviews").over(Window.partitionBy())
+    return report.select("months_late", "reviews", kept.alias("share_kept"))

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-SOURCE_TABLES = ["business", "checkin", "tip", "review", "reviewer", "elite"]
+SOURCE_TABLES = ["business", "checkin", "tip", "review", "reviewer", "elite", "review_arrival"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

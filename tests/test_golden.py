@@ -181,3 +181,30 @@ def test_reports_by_hand(golden):
         ("Dijon", None, 9, 1), ("Dijon", "Cafe One", 8, 0), ("Dijon", "Book Nook", 1, 0),
         ("Lyon", "Cafe One", 1, 0), ("Lyon", None, 1, 1), (None, None, 10, 3)])
     assert rows(reports.checkin_weekdays_city(wh)) == [("Dijon", "Monday", 2), ("Dijon", "Tuesday", 1), ("Lyon", "Sunday", 1)]
+
+
+def test_open_days_per_category(golden):
+    from reviewmart.plans.trends import category_open_days
+
+    b, _ = golden
+    got = {(r.category, r.day): (r.businesses, r.open_businesses, r.open_share) for r in category_open_days(b.dim_category, b.businesses).collect()}
+    assert len(got) == 21
+    assert got["Food", "Monday"] == (2, 1, 0.5) and got["Cafes", "Monday"] == (1, 1, 1.0)
+    assert got["Food", "Sunday"] == (2, 0, 0.0) and got["Books", "Monday"] == (1, 0, 0.0)
+
+
+def test_links_keep_entities_outside_the_marts(golden):
+    b, _ = golden
+    places = {r.business_id: r.location_id for r in b.business_location_link.collect()}
+    assert places.keys() == {"b1", "b2", "b3", "b4"} and places["b1"] == places["b2"] != places["b4"]
+    assert [r[:2] for r in rows(b.user_elite_link)] == [("u1", 2018), ("u1", 2019), ("u2", 2019)]
+
+
+def test_reviewer_activity(golden):
+    from reviewmart.plans.trends import reviewer_activity_by_year
+
+    b, _ = golden
+    assert rows(reviewer_activity_by_year(b.reviews, b.sources.elite)) == [
+        ("u1", 2018, 0, True), ("u1", 2019, 0, True), ("u1", 2020, 3, False),
+        ("u2", 2019, 0, True), ("u2", 2020, 2, False), ("u3", 2020, 1, False),
+    ]
