@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 class ByteBPE:
     """Encodes single pieces, that is matches of the split pattern, by the ranks of byte strings."""
 
-    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 1_000_000):
+    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 250_000):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
         self.most_pairs = most_pairs
@@ -102,41 +102,54 @@ class ByteBPE:
         return b"".join([self.ids[token] for token in self.tokens(self.extend([], piece))])
 
 
-class Stretches(dict):
-    """Ids of stretches of text that no piece leaves; a full table starts afresh."""
-
-    def __init__(self, encode, lead: bytes, most: int):
-        super().__init__()
-        self.encode, self.lead, self.most = encode, lead, most
+class SpacesMeet(Exception):
+    """White space stands side by side, so a piece may reach over a space."""
 
-    def __missing__(self, stretch: bytes) -> bytes:
-        if self.lead and not stretch[:4].decode(errors="ignore")[:1].strip():
-            raise SpacesMeet
-        if len(self) >= self.most:
-            self.clear()
-        ids = self[stretch] = self.encode(self.lead + stretch)
-        return ids
 
+def spaces_meet(stretch: bytes) -> bool:
+    """Whether ``stretch`` begins with a space that no other character than white space follows."""
+    return stretch[:1] == b" " and not stretch[1:5].decode(errors="ignore")[:1].strip()
 
-class SpacesMeet(Exception):
-    """White space stands side by side, so a piece may reach over a space."""
 
+class TextCodec(dict):
+    """Encodes and decodes whole texts: each match of the split pattern on its own.
 
-class TextCodec:
-    """Encodes and decodes whole texts: each match of the split pattern on its own."""
+    As a dictionary it holds the ids of stretches of text that no piece leaves, single
+    pieces among them; a full table starts afresh.
+    """
 
     def __init__(self, rank_file: str, pattern: str, most_stretches: int = 600_000):
+        super().__init__()
         with open(rank_file, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.bpe = ByteBPE(ranks)
         self.pattern = regex.compile(pattern)
         self.token = {rank: token for token, rank in ranks.items()}
-        self.pieces = Stretches(self.bpe.encode, b"", most_stretches)
-        self.first = Stretches(self.match, b"", most_stretches)
-        self.others = Stretches(self.match, b" ", most_stretches)
+        self.most_stretches = most_stretches
+
+    def __missing__(self, stretch: bytes) -> bytes:
+        if spaces_meet(stretch):
+            raise SpacesMeet
+        return self.keep(stretch, self.match(stretch))
+
+    def keep(self, stretch: bytes, ids: bytes) -> bytes:
+        if len(self) >= self.most_stretches:
+            self.clear()
+        self[stretch] = ids
+        return ids
+
+    def piece(self, piece: bytes) -> bytes:
+        ids = self.get(piece)
+        if ids is None:
+            ids = self.bpe.encode(piece)
+            # White space alone is never kept: as a stretch it must be found to meet other space.
+            if not spaces_meet(piece):
+                self.keep(piece, ids)
+        return ids
 
     def match(self, text: bytes) -> bytes:
-        return b"".join([self.pieces[piece.encode()] for piece in self.pattern.findall(text.decode())])
+        pieces = self.pattern.findall(text.decode())
+        return self.bpe.encode(text) if len(pieces) == 1 else b"".join([self.piece(piece.encode()) for piece in pieces])
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit integers.
@@ -145,9 +158,9 @@ class TextCodec:
         only as its first character.  So a text without white space side by side
         is cut before its spaces, and each distinct stretch is encoded once.
         """
-        first, *others = text.split(b" ")
         try:
-            return self.first[first] + b"".join(map(self.others.__getitem__, others))
+            # The byte 255 is in no UTF-8 text.
+            return b"".join(map(self.__getitem__, text.replace(b" ", b"\xff ").split(b"\xff")))
         except SpacesMeet:
             return self.match(text)
 

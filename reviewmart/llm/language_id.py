@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 N = 3
-CHARS_AT_ONCE = 1 << 21
-GRAMS_AT_ONCE = 4096
+CHARS_AT_ONCE = 1 << 20
+GRAMS_AT_ONCE = 2048
 
 
 @lru_cache(maxsize=1)
@@ -55,7 +55,9 @@ def text_vectors(texts: list[str], dims: int) -> tuple[np.ndarray, np.ndarray]:
         some = distinct[start : start + GRAMS_AT_ONCE]
         here = (gram >= start) & (gram < start + len(some))
         counts = np.bincount(owner[here] * len(some) + gram[here] - start, minlength=len(texts) * len(some))
-        bound = np.prod([rotated[j][some // len(alphabet) ** (N - 1 - j) % len(alphabet)] for j in range(N)], axis=0)
+        bound = rotated[0][some // len(alphabet) ** (N - 1)]
+        for j in range(1, N):
+            bound *= rotated[j][some // len(alphabet) ** (N - 1 - j) % len(alphabet)]
         out += counts.reshape(len(texts), len(some)).astype(np.float32) @ bound
     return out, has_letter
 
