@@ -410,16 +410,28 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     return row["run_id"] if row else None
 
 
+def published_tables(spark: SparkSession, root: str) -> DataFrame:
+    """table_name, run_id and row_count of each table in the newest published run that holds it."""
+    manifests = spark.read.parquet(f"{root.rstrip('/')}/published")
+    return manifests.groupBy("table_name").agg(
+        F.max("run_id").alias("run_id"), F.max_by("row_count", "run_id").alias("row_count")
+    )
+
+
 def open_latest(spark: SparkSession, root: str) -> Warehouse:
-    """The newest published warehouse below ``root``."""
-    run_id = latest_run(spark, root)
-    if run_id is None:
+    """The published warehouse below ``root``, each table from the newest run that holds it.
+
+    A run that builds only some tables thus leaves the others visible.  Keys are
+    hashed from natural keys, so tables of different runs still join.
+    """
+    newest = latest_run(spark, root)
+    if newest is None:
         raise FileNotFoundError(f"no published warehouse below {root}")
-    return Warehouse.open(spark, f"{root.rstrip('/')}/runs/{run_id}")
+    runs = {r["table_name"]: r["run_id"] for r in published_tables(spark, root).collect()}  # one row per table
+    base = f"{root.rstrip('/')}/runs"
+    return Warehouse(lambda name: spark.read.parquet(f"{base}/{runs.get(name, newest)}/{name}"), f"{base}/{newest}")
 
 
 def published_counts(spark: SparkSession, root: str) -> DataFrame:
-    """(table_name, row_count) of the newest published run."""
-    run_id = latest_run(spark, root)
-    manifests = spark.read.parquet(f"{root.rstrip('/')}/published")
-    return manifests.where(F.col("run_id") == run_id).select("table_name", "row_count")
+    """(table_name, row_count) of every published table."""
+    return published_tables(spark, root).select("table_name", "row_count")

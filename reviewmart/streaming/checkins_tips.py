@@ -17,7 +17,7 @@ from reviewmart.functions.dates import parse_date_prefix
 from reviewmart.functions.nulls import any_missing
 from reviewmart.functions.numbers import whole_number
 from reviewmart.sources.schemas import CHECKIN, TIP
-from reviewmart.streaming.snapshots import SnapshotTable
+from reviewmart.streaming.snapshots import SnapshotTable, file_limit
 
 CHECKIN_DAYS_SCHEMA = StructType(
     [
@@ -91,14 +91,14 @@ def run_checkin_days_stream(
     spark: SparkSession,
     input_path: str,
     state_root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     input_format: str = "parquet",
 ) -> DataFrame:
     """Process all check-in files under ``input_path``; return days per business."""
     stream = (
         spark.readStream.schema(CHECKIN)
         .format(input_format)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**file_limit(max_files_per_trigger))
         .load(input_path)
     )
     snapshot = SnapshotTable(spark, f"{state_root}/checkin_days", CHECKIN_DAYS_SCHEMA)
@@ -109,14 +109,14 @@ def run_tip_compliments_stream(
     spark: SparkSession,
     input_path: str,
     state_root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     input_format: str = "parquet",
 ) -> DataFrame:
     """Process all tip files under ``input_path``; return tips and compliments per business."""
     stream = (
         spark.readStream.schema(TIP)
         .format(input_format)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**file_limit(max_files_per_trigger))
         .load(input_path)
     )
     snapshot = SnapshotTable(spark, f"{state_root}/tip_totals", TIP_TOTALS_SCHEMA)

@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reviewmart.sources.schemas import REVIEW
-from reviewmart.streaming.snapshots import SnapshotTable
+from reviewmart.streaming.snapshots import SnapshotTable, file_limit
 
 REVIEW_COLUMNS = [f.name for f in REVIEW.fields]
 _INTEGER_COLUMNS = {"stars", "useful", "funny", "cool", "spark_partition"}
@@ -129,7 +129,7 @@ def run_review_totals_stream(
     spark: SparkSession,
     input_path: str,
     state_root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     input_format: str = "parquet",
 ) -> DataFrame:
     """Process every review file available under ``input_path``; return the totals.
@@ -148,7 +148,7 @@ def run_review_totals_stream(
     stream = (
         spark.readStream.schema(REVIEW)
         .format(input_format)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**file_limit(max_files_per_trigger))
         .load(input_path)
     )
     query = (

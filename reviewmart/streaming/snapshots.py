@@ -24,6 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def file_limit(max_files_per_trigger: int | None) -> dict[str, int]:
+    """Reader options for at most so many new files per micro-batch; None takes all there are."""
+    return {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+
+
 class SnapshotTable:
     """A small table (one row per business, say) kept as per-batch snapshots."""
 

@@ -54,14 +54,14 @@ def test_review_totals_stream_resumes_without_double_counting(spark, tmp_path):
     src, state = str(tmp_path / "in"), str(tmp_path / "state")
     cuts = [0, 10, 25, 40, 52, len(rows)]
     write_parts(spark, rows, REVIEW, src, cuts[:3])
-    run_review_totals_stream(spark, f"{src}/*", state)
+    run_review_totals_stream(spark, f"{src}/*", state, max_files_per_trigger=1)
     write_parts(spark, rows[cuts[2]:], REVIEW, src + "_later", [0, 15, 27, len(rows) - cuts[2]])
     for p in range(3):  # new files arrive after the restart
         spark.read.parquet(f"{src}_later/part={p:03d}").coalesce(1).write.parquet(f"{src}/part={3 + p:03d}")
-    got = run_review_totals_stream(spark, f"{src}/*", state)
+    got = run_review_totals_stream(spark, f"{src}/*", state, max_files_per_trigger=1)
     want = expected_totals(spark, spark.createDataFrame(rows, REVIEW))
     assert as_set(got) == as_set(want)
-    assert as_set(run_review_totals_stream(spark, f"{src}/*", state)) == as_set(want)  # rerun changes nothing
+    assert as_set(run_review_totals_stream(spark, f"{src}/*", state, max_files_per_trigger=1)) == as_set(want)  # rerun changes nothing
 
 
 def test_checkin_and_tip_streams(spark, tmp_path):
@@ -69,7 +69,7 @@ def test_checkin_and_tip_streams(spark, tmp_path):
                 ("b2", None), ("b1", "2020-01-06 09:00:00, 2020-01-06 18:00:00"), ("b3", "2019-02-30 10:00:00, ")]
     src = str(tmp_path / "c")
     write_parts(spark, checkins, CHECKIN, src, [0, 2, 5])
-    got = run_checkin_days_stream(spark, f"{src}/*", str(tmp_path / "cs"))
+    got = run_checkin_days_stream(spark, f"{src}/*", str(tmp_path / "cs"), max_files_per_trigger=1)
     days = checkin_days(spark.createDataFrame(checkins, CHECKIN))
     want = days.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"), F.min("date"), F.max("date"))
     assert as_set(got) == as_set(want)
@@ -79,7 +79,7 @@ def test_checkin_and_tip_streams(spark, tmp_path):
             ("z", "2020-01-08", "1", "b1", "u3")]
     src = str(tmp_path / "t")
     write_parts(spark, tips, TIP, src, [0, 1, 3, 5])
-    got = run_tip_compliments_stream(spark, f"{src}/*", str(tmp_path / "ts"))
+    got = run_tip_compliments_stream(spark, f"{src}/*", str(tmp_path / "ts"), max_files_per_trigger=1)
     d = dim_tip(spark.createDataFrame(tips, TIP))
     want = d.groupBy("business_id").count().join(business_tip_totals(d), "business_id")
     assert as_set(got) == as_set(want)

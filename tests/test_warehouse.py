@@ -47,6 +47,17 @@ def test_refresh_publishes_only_complete_runs(spark, tmp_path):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
+def test_partial_builds_leave_other_tables_visible(spark, tmp_path):
+    root, sources = str(tmp_path / "wh"), read_sources(spark, data("sf0.001"))
+    elite_run, _ = build_tables(spark, sources, root, ["dim_elite"])
+    build_tables(spark, sources, root, ["dim_time"])
+    wh = open_latest(spark, root)
+    assert wh.dim_elite.count() == spark.read.parquet(f"{elite_run}/dim_elite").count() > 0
+    assert {r["table_name"]: r["row_count"] for r in published_counts(spark, root).collect()} == {
+        "dim_elite": wh.dim_elite.count(), "dim_time": wh.dim_time.count()
+    }
+
+
 def test_check_rejects_repeated_keys_and_orphans(spark, tmp_path):
     run = str(tmp_path / "run")
     spark.createDataFrame([(1, 2020), (1, 2021)], "elite_id long, year int").write.parquet(f"{run}/dim_elite")
