@@ -24,17 +24,28 @@ FEATURES = [
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """Each distinct long run of key characters of every whole ``text``: doc_id, start (from 1), candidate, before, after.
+    """Each place of a long run of key characters in every whole ``text``: doc_id, start (from 1), candidate, before, after.
 
-    ``before`` and ``after`` are the text around its first place.  Null and empty texts have none.
+    ``before`` and ``after`` are the text around that place.  Null and empty texts have none.
     """
-    each = docs.select("doc_id", "text", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))).alias("candidate"))
-    before = F.greatest(F.lit(1), F.col("start") - CONTEXT_CHARS)
-    return each.withColumn("start", F.position("candidate", "text")).select(
-        "doc_id", "start", "candidate",
-        F.substring(F.col("text"), before, F.col("start") - before).alias("before"),
-        F.substring(F.col("text"), F.col("start") + F.length("candidate"), F.lit(CONTEXT_CHARS)).alias("after"),
-    )
+    found = docs.select(
+        "doc_id",
+        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("candidates"),
+        F.split("text", CANDIDATE).alias("gaps"),
+        F.regexp_extract_all("text", F.lit(f"(?s){CANDIDATE}(?=(.{{0,{CONTEXT_CHARS}}}))"), F.lit(1)).alias("after"),
+    ).where(F.size("candidates") > 0)
+
+    def step(done: Column, part: Column) -> Column:
+        """Go on over a gap and the candidate behind it."""
+        start, before = done.at + F.length(part.gaps), F.right(F.concat(done.before, part.gaps), F.lit(CONTEXT_CHARS))
+        place = F.struct(start.alias("start"), part.candidates.alias("candidate"), before.alias("before"), part.after.alias("after"))
+        behind = F.right(F.concat(before, part.candidates), F.lit(CONTEXT_CHARS))
+        return F.struct((start + F.length(part.candidates)).alias("at"), behind.alias("before"), F.array_append(done.places, place).alias("places"))
+
+    parts = F.slice(F.arrays_zip("gaps", "candidates", "after"), F.lit(1), F.size("candidates"))
+    none = F.array().cast("array<struct<start: int, candidate: string, before: string, after: string>>")
+    walked = F.aggregate(parts, F.struct(F.lit(1).alias("at"), F.lit("").alias("before"), none.alias("places")), step)
+    return found.select("doc_id", F.inline(walked.places))
 
 
 def share(pattern: str, column: str = "candidate") -> Column:
@@ -95,7 +106,7 @@ class SecretFilter:
 
         With one label only there is nothing to learn, and the rules for clear cases decide.
         """
-        pick = lambda label: labelled.where(F.col("label") == label).orderBy(F.xxhash64("candidate", "before"), "doc_id").limit(most_of_each)
+        pick = lambda label: labelled.where(F.col("label") == label).orderBy(F.xxhash64("candidate", "before"), "doc_id", "start").limit(most_of_each)
         rows = written(pick(0.0).unionByName(pick(1.0)), "secret_labels")
         dictionary = common_words(rows.where("label = 0"))
         labels = {r.label for r in rows.select("label").distinct().collect()}

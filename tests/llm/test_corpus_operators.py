@@ -7,6 +7,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -197,3 +198,30 @@ def test_secrets_are_told_from_words_and_numbers(spark):
     assert {(r.doc_id, r.candidate) for r in found.collect()} == set(enumerate(secrets))
     masked = by_id(secret_scan.redact_secrets(docs, found))
     assert masked[0].text == 'words before token = "[secret]" and after' and masked[300].text is None and len(masked) == len(rows)
+
+
+def test_every_place_of_a_secret_is_found(spark):
+    """The keys are invented for this test."""
+    rnd = random.Random(6)
+    key = lambda: "".join(rnd.choices("0123456789abcdef", k=40))
+    one, other = key(), key()
+    texts = [f'{one} 😀 é/{one}\n{"word " * 20}token = "{one}" {other}==' + other, one, None, "", "short"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.find_candidates(docs).collect()
+    want = {(i, m.start() + 1, m[0], t[max(0, m.start() - 40):m.start()], t[m.end():m.end() + 40])
+            for i, t in enumerate(texts) for m in re.finditer(secret_scan.CANDIDATE, t or "")}
+    assert {tuple(r) for r in found} == want and len(found) == len(want) == 6
+
+
+def test_a_secret_named_at_a_later_place_only_is_masked_everywhere(spark):
+    """The keys are invented for this test."""
+    rnd = random.Random(7)
+    key = lambda: "".join(rnd.choices("0123456789abcdef", k=40))
+    late = key()
+    rows = [(i, f'words before token = "{key()}" and after') for i in range(60)]
+    rows += [(100 + i, f"see the long-and-plain-name-of-{rnd.choice(['stone', 'river'])} text") for i in range(60)]
+    rows += [(200, f'see http://a.example/{late} and then {"word " * 20}token = "{late}"')]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secret_scan.scan_secrets(docs)
+    assert rows[-1][1].rindex(late) + 1 in {r.start for r in found.where("doc_id = 200").collect()}
+    assert late not in by_id(secret_scan.redact_secrets(docs, found))[200].text
