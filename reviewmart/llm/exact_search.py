@@ -66,6 +66,8 @@ class SlicedIndex:
         ]
         self.valid = np.packbits(np.pad(np.ones(len(ids), np.uint8), (0, pad))).view(np.uint64)
         self.most = coarse.max(0)
+        #: So many rows at most have the same id.
+        self.copies = int(np.unique(ids, return_counts=True)[1].max())
 
     def score_bits(self, query: np.ndarray) -> list[np.ndarray]:
         """Bitmaps of the coarse scores' bits, the lowest first, less a constant that all rows share."""
@@ -94,12 +96,13 @@ class SlicedIndex:
         return out
 
     def search(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best rows other than ``own_id``, ties to the smaller id."""
+        """The ``k`` best ids other than ``own_id`` and the best score of each, ties to the smaller id."""
         bits = self.score_bits(query)
-        chosen, undecided, threshold = np.zeros_like(self.valid), self.valid, 0
+        own = np.packbits(np.pad((self.ids == own_id).astype(np.uint8), (0, -len(self.ids) % 64))).view(np.uint64)
+        chosen, undecided, threshold = np.zeros_like(self.valid), self.valid & ~own, 0
         for place in reversed(range(len(bits))):
             above = undecided & bits[place]
-            if int(np.bitwise_count(chosen | above).sum()) > k:  # one row more, as the query's own may be among them
+            if int(np.bitwise_count(chosen | above).sum()) >= k * self.copies:  # so many rows have k ids at least
                 undecided, threshold = above, threshold + (1 << place)
             else:
                 chosen, undecided = chosen | above, undecided & ~bits[place]
@@ -108,7 +111,8 @@ class SlicedIndex:
         rows = self.at_least(bits, max(0, threshold - slack - 1))
         rows = rows[self.ids[rows] != own_id]
         scores = self.parts[rows] @ query
-        best = np.lexsort((self.ids[rows], -scores))[:k]
+        best = np.lexsort((self.ids[rows], -scores))
+        best = best[np.sort(np.unique(self.ids[rows][best], return_index=True)[1])[:k]]
         return self.ids[rows][best], scores[best]
 
     def at_least(self, bits: list[np.ndarray], value: int) -> np.ndarray:
@@ -124,16 +128,17 @@ class SlicedIndex:
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256, block_rows: int = 1 << 16, block_queries: int = 1 << 12) -> DataFrame:
-    """For each row of ``queries`` its ``k`` best rows of ``vectors``: query_id, rank, vec_id, score.
+    """For each id of ``queries`` the ``k`` best ids of ``vectors``: query_id, rank, vec_id, score.
 
-    Both tables have ``vec_id`` and ``embedding``, all of one length.  A row is no
-    answer to a query with its own id.  Every block of queries meets every block
+    Both tables have ``vec_id`` and ``embedding``, all of one length.  An id is no
+    answer to itself.  Rows with the same id count as one, on either side: a pair of
+    ids has the best score that any of their rows reach.  Every block of queries meets every block
     of rows once; only the ``k`` best of each meeting are shuffled.  Equal scores
     go to the smaller id.  Without vectors or queries the result is empty.
     """
     spark = vectors.sparkSession
     rows = written(quantised(vectors, scale), "search_rows")
-    asked = written(quantised(queries, scale), "search_queries")
+    asked = written(quantised(queries, scale).distinct(), "search_queries")
     n_asked = asked.count()
     row_blocks = max(1, -(-rows.count() // block_rows))
     # Enough blocks of queries to keep all tasks busy, and no more than memory asks for beyond that.
@@ -155,6 +160,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
     return (
         blocks.groupBy(*meet).cogroup(index.groupBy(*meet))
         .applyInPandas(search, "query_id long, vec_id long, score long")
+        .repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )

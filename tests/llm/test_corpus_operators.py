@@ -186,6 +186,23 @@ def test_search_equals_all_products(spark):
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in got.collect()} == want
 
 
+def test_rows_with_the_same_id_count_as_one(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(120, 6)) / 3
+    ids = [*range(100), *[0] * 8, *[50] * 4, *range(1, 9)]
+    vectors[100:108] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, embedding array<double>")
+    parts, score = np.floor(vectors * 256).astype(int), {}
+    for i, x in zip(ids, parts):
+        for j, y in zip(ids, parts):
+            if i % 50 == 0 and i != j:
+                score[i, j] = max(int(x @ y), score.get((i, j), -(10**9)))
+    want = {(q, n + 1, j, score[q, j]) for q in (0, 50) for n, j in enumerate(sorted((j for i, j in score if i == q), key=lambda j: (-score[q, j], j))[:5])}
+    for rows in (1000, 50):
+        got = [(r.query_id, r["rank"], r.vec_id, r.score) for r in top_k(table, table.where("vec_id % 50 = 0"), block_rows=rows).collect()]
+        assert set(got) == want and len(got) == 10
+
+
 def test_secrets_are_told_from_words_and_numbers(spark):
     rnd = random.Random(4)
     key = lambda n: "".join(rnd.choices("0123456789abcdef", k=n))
