@@ -1,12 +1,11 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams (shingles).
 
-Each set of shingles becomes a parity sketch: a shingle flips the bit that its hash
-names, so two sketches differ in at most as many bits as the sets differ in
-shingles.  Documents first meet on the full sketch of 2^63 bits, cut into blocks so
-small that a block holds one shingle.  Sets similar enough differ in at most D
-shingles, so of the D + 1 blocks that each shows first, one is equal (pigeonhole).
-This happens within bands of set size.  Short sketches then rule out most pairs
-that met by chance, and the whole sets decide.
+Documents first meet by prefix filtering: sets similar enough differ in at most D
+shingles, so of the D + 1 shingles that each shows first in a common order, one is
+equal.  This happens within bands of set size.  Parity sketches then rule out most
+pairs that met by chance: a shingle flips the bit that its hash names, so two sketches
+differ in at most as many bits as the sets differ in shingles.  The whole sets decide.
+In the code, a block is such a shown shingle.
 
 Shingles that many documents share come last in the order in which blocks are
 shown.  A common passage thus brings no documents together that have enough other text.
