@@ -16,19 +16,21 @@ from reviewmart.llm.near_duplicates import near_duplicate_groups
 from reviewmart.llm.queries import table, tokenizer
 from reviewmart.llm.tables import written
 
-#: A text this long that resembles no prototype more than this is in none of the languages; shorter ones vary too much to tell.
-LONG_TEXT_CHARS, LEAST_LANGUAGE_SCORE = 200, 0.15
+#: A long text that resembles no prototype more than this is in none of the languages.  Few letters resemble less, so the
+#: bound rises with their number (each begins an n-gram) and is half as high at the second value.
+LEAST_LANGUAGE_SCORE, LETTERS_AT_HALF = 0.15, 12
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and long ones that resemble none of the languages labelled in ``lang``.
+    """Drop documents without letters and those that resemble none of the languages labelled in ``lang``.
 
     If no document is labelled there is nothing to compare with, and all stay.
     """
     prototypes = language_id.learn_prototypes(docs)
     if not prototypes:
         return docs
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & ((F.length("text") < LONG_TEXT_CHARS) | (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    letters = F.regexp_count("text", F.lit(r"\p{L}"))
+    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE * letters / (letters + LETTERS_AT_HALF))
     return language_id.predict_language(docs, prototypes).where(known).select(docs.columns)
 
 

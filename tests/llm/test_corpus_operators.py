@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reviewmart.llm import byte_bpe, language_id, secret_scan, token_files, warc
 from reviewmart.llm.components import connected_components
 from reviewmart.llm.decontamination import nearest, with_leaks
@@ -137,6 +138,16 @@ def test_language_of_texts_not_seen(spark):
     assert {(r.lang_pred, r.score) for r in language_id.predict_language(odd, prototypes).collect()} == {("und", 0.0)}
 
 
+def test_texts_in_no_known_language_go_at_any_length(spark):
+    rnd = random.Random(8)
+    words = "the river runs past a stone house and under the old bridge where children play in summer light".split()
+    foreign = "за холмом стоит деревянный дом и шумит река "
+    rows = [(i, " ".join(rnd.choices(words, k=60)), "en") for i in range(40)]
+    rows += [(100, "the old house", None), (101, "river", None), (102, foreign, None), (103, foreign * 20, None), (104, "12 !", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id for r in kept.collect()} == {*range(40), 100, 101}
+
+
 def test_leaks_with_a_few_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards watch from a hill"
     texts = [f"before {item} after", f"x {item.replace('lazy', 'lasy')} y", "nothing of the kind", None, item[:40]]
