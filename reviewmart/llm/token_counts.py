@@ -12,10 +12,9 @@ from reviewmart.llm.word_encoder import encoder
 def count_tokens(docs: DataFrame, tokenizer: str, piece_bytes: int = 1 << 20) -> DataFrame:
     """``docs`` with ``n_bytes`` (UTF-8) and ``n_tokens`` of the whole ``text``; null counts as empty.
 
-    The Arrow function returns lengths only.  It works through a batch in steps
-    of about ``piece_bytes``: short texts one after the other, a longer text in
-    pieces cut at white space, where the tokenizer allows it, so memory follows
-    the step and not the longest text.  Existing columns of the two names are replaced.
+    The Arrow function returns lengths only.  It encodes text by text.  One longer
+    than ``piece_bytes`` is encoded in pieces cut at white space, where the tokenizer
+    allows it, so memory follows the piece and not the longest text.  Existing columns of the two names are replaced.
     """
 
     @F.pandas_udf("long")
