@@ -42,14 +42,19 @@ def nearest(pattern: str, text: str) -> int:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` neither begins nor ends within a word."""
+    return not any(0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum() for i in (start, end))
+
+
 class LeakFinder:
-    """Items by their pieces; equal items share them."""
+    """Items by their pieces; equal items share them.  Those under ``min_chars`` have no budget and match whole words only."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_share: float):
-        self.items = items
+    def __init__(self, items: list[tuple[int, str]], edit_share: float, min_chars: int):
+        self.items, self.min_chars = items, min_chars
         self.pieces = ahocorasick.Automaton()
         for n, (_, text) in enumerate(items):
-            budget = int(len(text) * edit_share)
+            budget = int(len(text) * edit_share) if len(text) >= min_chars else 0
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 self.pieces.add_word(text[a:b], [*self.pieces.get(text[a:b], []), (n, b, budget)])
@@ -63,6 +68,10 @@ class LeakFinder:
             for n, piece_end, budget in hits:
                 item_id, item = self.items[n]
                 start = end + 1 - piece_end
+                if len(item) < self.min_chars:
+                    if n not in found and stands_alone(text, start, end + 1):
+                        found[n] = 0
+                    continue
                 # Hits whose stretches start within a budget of each other are covered by one wider stretch.
                 cell = start // (budget + 1)
                 if found.get(n) != 0 and (n, cell) not in tried:
@@ -78,31 +87,32 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
     """``docs`` with ``leaks``: the items of ``benchmark`` (item_id, text) that the whole ``text`` holds, with their edit distance.
 
     Compared are lower-cased texts with single spaces.  A passage may differ from an
-    item in ``edit_share`` edits per character of the item.  Items that are null or
-    shorter than ``min_chars`` are too common to tell and are left out.  Tasks get
-    the items in blocks of about ``block_bytes``, so any number of items works; a
-    null text has no leaks.
+    item in ``edit_share`` edits per character of the item.  Items shorter
+    than ``min_chars`` have to stand there unchanged and as whole words, as a few edits
+    would make other words of them.  Items without text are left out.  Tasks get the
+    items in blocks of about ``block_bytes``, so any number of items works; a null text
+    has no leaks.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.length("text") >= min_chars)
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     names = []
     for i in range(blocks):
-        held = [(r.item_id, t) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == i).collect() if len(t := normal(r.text)) >= min_chars]
-        docs = docs.withColumn(f"_leaks{i}", leak_column(sorted(held), edit_share)("text"))
+        held = [(r.item_id, t) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == i).collect() if (t := normal(r.text))]
+        docs = docs.withColumn(f"_leaks{i}", leak_column(sorted(held), edit_share, min_chars)("text"))
         names.append(f"_leaks{i}")
     return docs.withColumn("leaks", reduce(F.concat, map(F.col, names))).drop(*names)
 
 
 @lru_cache(maxsize=2)
-def held_finder(items: tuple[tuple[int, str], ...], edit_share: float) -> LeakFinder:
+def held_finder(items: tuple[tuple[int, str], ...], edit_share: float, min_chars: int) -> LeakFinder:
     """One automaton per set of items and worker process."""
-    return LeakFinder(list(items), edit_share)
+    return LeakFinder(list(items), edit_share, min_chars)
 
 
-def leak_column(items: list[tuple[int, str]], edit_share: float):
+def leak_column(items: list[tuple[int, str]], edit_share: float, min_chars: int):
     @F.pandas_udf(LEAK_TYPE)
     def leaks(batches: pd.Series) -> pd.Series:
-        finder = held_finder(tuple(items), edit_share)
+        finder = held_finder(tuple(items), edit_share, min_chars)
         return pd.Series([[{"item_id": i, "distance": d} for i, d in finder.find(t)] for t in batches], dtype=object)
 
     return leaks

@@ -157,6 +157,14 @@ def test_leaks_with_a_few_edits(spark):
     assert got == {0: [(7, 0), (8, 0)], 1: [(7, 1), (8, 1)], 2: [], 3: [], 4: []}
 
 
+def test_short_items_match_whole_words_unchanged(spark):
+    texts = ["What is  the Capital of Peru? Lima.", "what is the capital of perus", "what is the capitol of peru", "xlima", "in lima-city"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "what is the capital of Peru"), (2, "Lima"), (3, " ")], "item_id long, text string")
+    got = {r.doc_id: [tuple(x) for x in r.leaks] for r in with_leaks(docs, items).collect()}
+    assert got == {0: [(1, 0), (2, 0)], 1: [], 2: [], 3: [], 4: [(2, 0)]}
+
+
 def test_edit_distance_equals_the_full_table():
     rnd = random.Random(2)
     for _ in range(200):
