@@ -15,12 +15,18 @@ from reviewmart.llm import byte_bpe, language_id, secret_scan, token_files, warc
 from reviewmart.llm.decontamination import with_leaks
 from reviewmart.llm.exact_search import top_k
 from reviewmart.llm.near_duplicates import near_duplicate_groups
+from reviewmart.llm.ranked_search import ranked_documents
 from reviewmart.llm.repeated_passages import remove_repeats
+from reviewmart.llm.tables import written
 from reviewmart.llm.token_counts import count_tokens
+from reviewmart.llm.tokenizer_alignment import align_tokens, link_counts, with_link_support
+from reviewmart.llm.url_filter import RULE_SCHEMA, judge_urls, junk_host_rules
 from reviewmart.session import fresh_dir
 
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT = 2
+#: Rules that decide before those for junk hosts.
+SITE_RULES = [("net/", "block", 1), ("example.net/en/", "allow", 1), ("example.com/de/", "block", 1), ("org/fr/", "allow", 1)]
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -111,3 +117,30 @@ def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token_files")
     token_files.write_token_files(table(spark, sf_dir, "documents"), path, tokenizer("word_bpe_49k.json"), END_OF_DOCUMENT)
     return token_files.with_checksum(token_files.read_token_files(spark, path))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page may be crawled: by the site rules, or else unless its host names a junk site.
+
+    ``rule`` names the site rule that decided.
+    """
+    rules = spark.createDataFrame(SITE_RULES + junk_host_rules(), RULE_SCHEMA)
+    judged = judge_urls(table(spark, sf_dir, "pages").select("page_id", "url"), rules)
+    site_rule = F.when(F.col("rule").isin([rule for rule, *_ in SITE_RULES]), F.col("rule"))
+    return judged.select("page_id", "host", "path", site_rule.alias("rule"), "verdict")
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document how the tokens of two tokenizers correspond, and how common its links are in the corpus."""
+    a, b = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    aligned = align_tokens(table(spark, sf_dir, "documents"), a, b)
+    aligned = written(aligned.withColumn("groups_sha256", groups).drop("groups"), "token_alignment")
+    return with_link_support(aligned, link_counts(aligned, a, b), b).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
