@@ -6,19 +6,23 @@ ids once and every table reuses that result.
 
 Storage layout under a warehouse root::
 
-    runs/<run_id>/<table>/          Parquet tables of one refresh
-    published/run_id=<run_id>/      one-row-per-table manifest, written last
-
-A refresh writes every table of a new run folder and only then writes the
-run's manifest, so a stopped or failed refresh never becomes visible and a
-rerun needs no cleanup.  Readers open the newest published run.
+    runs/<run_id>/<table>/             Parquet tables of one run
+    runs/<run_id>/_stage/<source>/     unique sources that later deliveries are merged with
+    runs/<run_id>/_replaced/<keys>/    keys whose earlier rows a delivery replaces
+    published/run_id=<run_id>/         one-row-per-table manifest, written last
+
+A run writes every table to its new folder and only then its manifest, so a
+stopped or failed run never becomes visible and a rerun needs no cleanup.
+Readers open the newest published run.  The manifest lists the runs (segments)
+that make up a table: one after a refresh, more after deliveries were loaded
+(:mod:`reviewmart.plans.delivery`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,23 +218,51 @@ class MartBuilder:
         self.__dict__[name] = df
 
 
-# Unique sources every table starts from; a build stores them first.
-STAGED_SOURCES = ["businesses", "reviews", "reviewers"]
-
-# Tables in one wave depend only on earlier waves, so a wave's tables are
-# written at the same time.
-SUMMARIES = {"business_summary", "user_summary"}
-FACTS = {"fact_users", "fact_business"}
+# Where a run keeps the rows that tables are built from.
+STAGE = "_stage"
+
+# What each table is built from, stored first by a build.  The bases are the
+# joined entities that a summary and its fact share.
+BUILT_FROM = {
+    "dim_category": ["businesses"],
+    "dim_checkin": [],
+    "dim_hours": ["businesses"],
+    "dim_location": ["businesses"],
+    "dim_tip": [],
+    "dim_review": ["reviews"],
+    "dim_elite": [],
+    "dim_time": ["reviewers"],
+    "review_bus": ["reviews"],
+    "business_location_link": ["businesses"],
+    "user_elite_link": ["elite_link"],
+    "business_summary": ["businesses", "reviews", "business_base"],
+    "fact_business": ["businesses", "reviews", "business_base"],
+    "user_summary": ["reviewers", "reviews", "elite_link", "user_base"],
+    "fact_users": ["reviewers", "reviews", "elite_link", "user_base"],
+}
+BASES = ["business_base", "user_base"]
+
+# The columns by which a later delivery replaces rows: the set of keys and the
+# tables it applies to.  Tables not named here only gain rows.
+REPLACED = {
+    "changed_businesses": ["_stage/businesses", "dim_category", "dim_hours", "business_location_link"],
+    "changed_reviews": ["_stage/reviews", "dim_review", "review_bus"],
+    "changed_reviewers": ["_stage/reviewers"],
+    "changed_locations": ["dim_location"],
+    "changed_signups": ["dim_time"],
+    "touched_businesses": ["business_summary", "fact_business"],
+    "touched_users": ["user_summary", "fact_users"],
+}
+REPLACED_BY = {table: keys for keys, tables in REPLACED.items() for table in tables}
 
 
 def build_waves(names: list[str]) -> list[list[str]]:
-    """``names`` split into dimensions, then summaries, then facts (order kept)."""
-    waves = [
-        [n for n in names if n not in SUMMARIES and n not in FACTS],
-        [n for n in names if n in SUMMARIES],
-        [n for n in names if n in FACTS],
-    ]
-    return [w for w in waves if w]
+    """``names`` split into dimensions and links, then summaries and facts (order kept).
+
+    A wave's tables depend only on earlier waves and on what is staged between them, so they are written at the same time.
+    """
+    late = [n for n in names if set(BUILT_FROM[n]) & set(BASES)]
+    return [[n for n in names if n not in late], late]
 
 
 def run_together(tasks: list[Callable[[], object]]) -> list[object]:
@@ -239,8 +271,8 @@ def run_together(tasks: list[Callable[[], object]]) -> list[object]:
     Spark schedules the jobs of different threads side by side, so small
     tables do not wait for each other.
     """
-    if len(tasks) == 1:
-        return [tasks[0]()]
+    if len(tasks) < 2:
+        return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=min(len(tasks), 8)) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
@@ -249,9 +281,10 @@ def run_together(tasks: list[Callable[[], object]]) -> list[object]:
 class Warehouse:
     """Named warehouse tables, either built lazily or read from storage."""
 
-    def __init__(self, tables: Callable[[str], DataFrame], location: str | None = None):
+    def __init__(self, tables: Callable[[str], DataFrame], location: str | None = None, names: list[str] | None = None):
         self._tables = tables
         self.location = location
+        self.names = names or []
 
     @classmethod
     def from_sources(cls, sources: Sources) -> "Warehouse":
@@ -298,22 +331,34 @@ def orphan_keys(fact: DataFrame, column: str, dim: DataFrame) -> int:
     return used.join(dim.select(column).distinct(), column, "left_anti").count()
 
 
-def check_tables(spark: SparkSession, run_path: str, names: list[str]) -> None:
-    """Fail when a stored table repeats its key or a fact key has no dimension row."""
+def check_tables(spark: SparkSession, run_path: str, names: list[str], published: Warehouse | None = None) -> None:
+    """Fail when a stored table repeats its key or a fact key has no dimension row.
+
+    With ``published``, the new tables are also checked against the published ones that stay in use beside them.
+    """
+    kept = [] if published is None else [n for n in published.names if n not in names]
+
+    def rows(name: str) -> DataFrame:
+        return published.table(name) if name in kept else spark.read.parquet(f"{run_path}/{name}")
 
     def duplicates(name: str) -> str | None:
-        dup = duplicate_keys(spark.read.parquet(f"{run_path}/{name}"), TABLE_KEYS[name])
+        dup = duplicate_keys(rows(name), TABLE_KEYS[name])
         return f"{name}: {dup} repeated values of {TABLE_KEYS[name]}" if dup else None
 
     def orphans(fact: str, column: str, dim: str) -> str | None:
-        n = orphan_keys(spark.read.parquet(f"{run_path}/{fact}"), column, spark.read.parquet(f"{run_path}/{dim}"))
+        n = orphan_keys(rows(fact), column, rows(dim))
         return f"{fact}.{column}: {n} values without a {dim} row" if n else None
 
     checks = [lambda n=n: duplicates(n) for n in names]
     checks += [
-        lambda f=f, c=c, d=d: orphans(f, c, d) for f, c, d in FOREIGN_KEYS if f in names and d in names
+        lambda f=f, c=c, d=d: orphans(f, c, d)
+        for f, c, d in FOREIGN_KEYS
+        if {f, d} <= {*names, *kept} and {f, d} & set(names)
     ]
-    problems = [p for p in run_together(checks) if p]
+    fail_on([p for p in run_together(checks) if p])
+
+
+def fail_on(problems: list[str]) -> None:
     if problems:
         raise WarehouseCheckError("; ".join(problems))
 
@@ -321,6 +366,17 @@ def check_tables(spark: SparkSession, run_path: str, names: list[str]) -> None:
 # ------------------------------------------------------------ store/publish
 
 
+def stage(spark: SparkSession, builder: MartBuilder, run_path: str, names: list[str]) -> None:
+    """Store what tables are built from below the run's ``_stage`` and build from the stored rows from now on."""
+
+    def store(name: str) -> None:
+        path = f"{run_path}/{STAGE}/{name}"
+        builder.table(name).write.mode("errorifexists").parquet(path)
+        builder.use(name, spark.read.parquet(path))
+
+    run_together([lambda n=n: store(n) for n in names])
+
+
 def write_tables(
     spark: SparkSession,
     builder: MartBuilder,
@@ -330,30 +386,25 @@ def write_tables(
 ) -> DataFrame:
     """Write ``names`` as Parquet below ``run_path``; return (table_name, row_count).
 
-    The unique sources are stored first (below ``_stage``) and every table
-    is built from them; each written table then serves the tables after it,
-    so nothing is computed twice.  ``names`` should list dimensions before
-    the summaries and facts that use them.  Each table is written in full to
+    The unique sources that these tables need, and only those, are stored first (below ``_stage``)
+    and every table is built from them; each written table then serves the tables after it, and a summary and its
+    fact share one stored base, so nothing is computed twice.  Each table is written in full to
     its own new folder (an existing folder is an error, never overwritten).
     Row counts are read back from the written files.  ``after_table`` is
     called after each table, for progress reporting.
     """
 
-    def stage(name: str) -> None:
-        path = f"{run_path}/_stage/{name}"
-        builder.table(name).write.mode("errorifexists").parquet(path)
-
-    run_together([lambda n=n: stage(n) for n in STAGED_SOURCES])
-    for name in STAGED_SOURCES:
-        builder.use(name, spark.read.parquet(f"{run_path}/_stage/{name}"))
-
     def store(name: str) -> int:
         path = f"{run_path}/{name}"
         builder.table(name).write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path).count()
 
+    needed = list(dict.fromkeys(source for name in names for source in BUILT_FROM[name]))
     counts = {}
+    stage(spark, builder, run_path, [n for n in needed if n not in BASES])
     for wave in build_waves(names):
+        if set(wave) & {"business_summary", "user_summary", "fact_business", "fact_users"}:
+            stage(spark, builder, run_path, [n for n in needed if n in BASES])
         for name, n in zip(wave, run_together([lambda n=n: store(n) for n in wave])):
             counts[name] = n
             builder.use(name, spark.read.parquet(f"{run_path}/{name}"))
@@ -372,30 +423,31 @@ def build_tables(
     """Build, store, check and publish ``names`` into a new run below ``root``.
 
     Returns the run folder and the (table_name, row_count) rows.  Errors
-    propagate; an unpublished run is simply ignored by readers.
+    propagate; an unpublished run is simply ignored by readers.  Published tables that are not built anew stay in
+    use; if their keys no longer fit the new ones, the build fails instead of publishing a mixture.
     """
     run_id = new_run_id()
     run_path = f"{root.rstrip('/')}/runs/{run_id}"
+    published = open_latest(spark, root) if latest_run(spark, root) else None
     counts = write_tables(spark, MartBuilder(sources), run_path, names, after_table)
-    check_tables(spark, run_path, names)
-    publish(spark, root, run_id, counts)
+    check_tables(spark, run_path, names, published)
+    staged = dict.fromkeys(f"{STAGE}/{source}" for name in names for source in BUILT_FROM[name] if source not in BASES)
+    rows = [(r["table_name"], r["row_count"], [run_id]) for r in counts.collect()]  # one row per table
+    publish(spark, root, run_id, rows + [(name, None, [run_id]) for name in staged])
     return run_path, counts
 
 
-def publish(spark: SparkSession, root: str, run_id: str, counts: DataFrame) -> None:
-    """Make a completed run visible by writing its manifest.
+MANIFEST_SCHEMA = "table_name string, row_count bigint, segments array<string>"
+
+
+def publish(spark: SparkSession, root: str, run_id: str, tables: list[tuple[str, int | None, list[str]]]) -> None:
+    """Make a completed run visible by writing its manifest: name, row count and segments of each table.
 
     The manifest folder commits atomically with Spark's ``_SUCCESS`` protocol;
     until then readers keep seeing the previous run.
     """
-    rows = counts.collect()  # one row per table
-    manifest = spark.createDataFrame(
-        [(run_id, r["table_name"], int(r["row_count"])) for r in rows],
-        "run_id string, table_name string, row_count bigint",
-    )
-    manifest.coalesce(1).write.mode("errorifexists").parquet(
-        f"{root.rstrip('/')}/published/run_id={run_id}"
-    )
+    manifest = spark.createDataFrame(tables, MANIFEST_SCHEMA)
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/published/run_id={run_id}")
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
@@ -411,13 +463,28 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
 
 
 def published_tables(spark: SparkSession, root: str) -> DataFrame:
-    """table_name, run_id and row_count of each table in the newest published run that holds it."""
-    manifests = spark.read.parquet(f"{root.rstrip('/')}/published")
+    """table_name, run_id, row_count and segments of each table in the newest published run that holds it."""
+    manifests = spark.read.schema(f"{MANIFEST_SCHEMA}, run_id string").parquet(f"{root.rstrip('/')}/published")
     return manifests.groupBy("table_name").agg(
-        F.max("run_id").alias("run_id"), F.max_by("row_count", "run_id").alias("row_count")
+        F.max("run_id").alias("run_id"),
+        F.max_by("row_count", "run_id").alias("row_count"),
+        F.max_by(F.coalesce("segments", F.array("run_id")), "run_id").alias("segments"),
     )
 
 
+def read_segments(spark: SparkSession, root: str, name: str, segments: list[str]) -> DataFrame:
+    """A stored table from its segments, oldest first; rows whose key a later segment replaces are left out."""
+    runs = f"{root.rstrip('/')}/runs"
+    parts, replaced = [], None
+    for run in reversed(segments):
+        rows = spark.read.parquet(f"{runs}/{run}/{name}")
+        parts.append(rows if replaced is None else rows.join(replaced, replaced.columns, "left_anti").select(rows.columns))
+        if name in REPLACED_BY and run != segments[0]:
+            keys = spark.read.parquet(f"{runs}/{run}/_replaced/{REPLACED_BY[name]}")
+            replaced = keys if replaced is None else replaced.unionAll(keys)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def open_latest(spark: SparkSession, root: str) -> Warehouse:
     """The published warehouse below ``root``, each table from the newest run that holds it.
 
@@ -427,11 +494,12 @@ def open_latest(spark: SparkSession, root: str) -> Warehouse:
     newest = latest_run(spark, root)
     if newest is None:
         raise FileNotFoundError(f"no published warehouse below {root}")
-    runs = {r["table_name"]: r["run_id"] for r in published_tables(spark, root).collect()}  # one row per table
-    base = f"{root.rstrip('/')}/runs"
-    return Warehouse(lambda name: spark.read.parquet(f"{base}/{runs.get(name, newest)}/{name}"), f"{base}/{newest}")
+    segments = {r["table_name"]: r["segments"] for r in published_tables(spark, root).collect()}  # one row per table
+    return Warehouse(
+        lambda name: read_segments(spark, root, name, segments.get(name, [newest])), f"{root.rstrip('/')}/runs/{newest}", list(segments)
+    )
 
 
 def published_counts(spark: SparkSession, root: str) -> DataFrame:
     """(table_name, row_count) of every published table."""
-    return published_tables(spark, root).select("table_name", "row_count")
+    return published_tables(spark, root).where(~F.startswith("table_name", F.lit(STAGE))).select("table_name", "row_count")
