@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.operators.skew import splittable_join
+
 
 def attach_group_totals(df: DataFrame, keys: list[str], totals: dict[str, Column]) -> DataFrame:
     """Every row of ``df`` with the totals of its group attached.
 
     Rows whose key is NULL drop out, as in an inner join.  The totals are
     computed once per key with partial aggregation, and the join back is
-    many-to-one, so a hot key costs one large partition that adaptive
-    execution can split, never a fan-out.
+    many-to-one and can be split, so a hot key is spread over several tasks.
     """
     grouped = df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in totals.items()])
-    return df.join(grouped, keys, "inner")
+    return splittable_join(df, grouped, keys)
 
 
 def grouping_level() -> Column:

@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 TARGET_ROWS_PER_SALT = 1_000_000
 
 
+def splittable_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined to ``per_key``, which has one row per value of ``keys``, so that a busy key can be split.
+
+    Adaptive execution splits a skewed partition only where both sides come straight from a shuffle
+    for the join.  A table grouped by the keys is dealt out already and would be joined as it lies, with
+    all rows of a busy key in one task.  A further join key that is always 0 makes Spark deal out both sides anew.
+    """
+    zero = F.pmod(F.xxhash64(*keys), F.lit(1))
+    return rows.withColumn("_zero", zero).join(per_key.withColumn("_zero", zero), [*keys, "_zero"], how).drop("_zero")
+
+
 def salted_entity_join(
     details: DataFrame,
     entities: DataFrame,
@@ -37,9 +48,11 @@ def salted_entity_join(
     sized = entities.withColumn(
         "_salts", F.greatest(F.lit(1), F.ceil(load / F.lit(target_rows))).cast("int")
     )
+    # Only busy entities need looking up, and they are few.
+    busy = sized.where("_salts > 1").select(key, "_salts")
     tagged = (
-        details.join(sized.select(key, "_salts"), key)
-        .withColumn("_salt", F.pmod(F.xxhash64(F.col(detail_id)), F.col("_salts")).cast("int"))
+        splittable_join(details, busy, [key], "left")
+        .withColumn("_salt", F.pmod(F.xxhash64(F.col(detail_id)), F.coalesce("_salts", F.lit(1))).cast("int"))
         .drop("_salts")
     )
     copies = sized.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")

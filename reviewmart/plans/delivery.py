@@ -46,7 +46,7 @@ UNIQUE = {"businesses": ("business", "business_id"), "reviews": ("review", "revi
 
 # Per mart: its summary and fact, the id of its entities, and what its base is built from.
 MARTS = [
-    (["business_summary", "fact_business"], "touched_businesses", ["businesses", "reviews", "dim_category", "dim_checkin", "dim_tip"]),
+    (["business_summary", "fact_business", "fact_business_month"], "touched_businesses", ["businesses", "reviews", "dim_category", "dim_checkin", "dim_tip"]),
     (["user_summary", "fact_users"], "touched_users", ["reviewers", "reviews", "elite_link"]),
 ]
 
@@ -148,7 +148,7 @@ class DeliveryLoad:
                 builder.use(name, stored.join(entities, entities.columns, "left_semi"))
             base = BUILT_FROM[tables[0]][-1]
             builder.use(base, self.write(f"{STAGE}/{base}", builder.table(base)))
-            run_together([lambda n=n: self.write(n, builder.table(n)) for n in tables])
+            run_together([lambda n=n: self.write(n, builder.table(n)) for n in tables if n in self.tables])
 
         run_together([lambda m=m: rebuild(*m) for m in MARTS])
 

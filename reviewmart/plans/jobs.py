@@ -160,6 +160,11 @@ def business_location_link(spark: SparkSession, source_dir: str, root: str | Non
     return _stored(spark, source_dir, "business_location_link", root)
 
 
+def fact_business_month(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the monthly business fact and return the stored table."""
+    return _stored(spark, source_dir, "fact_business_month", root)
+
+
 def user_elite_link(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Store the elite years of every user, also of those that reach no mart, and return the stored table."""
     return _stored(spark, source_dir, "user_elite_link", root)
@@ -282,3 +287,61 @@ def late_review_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     arrivals = spark.read.parquet(f"{source_dir}/review_arrival.parquet")
     return trends.late_review_report(builder(spark, source_dir).reviews, arrivals)
+
+
+def reviewer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import trends
+
+    return trends.reviewer_retention(builder(spark, source_dir).reviews)
+
+
+def category_review_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import words
+
+    tables = builder(spark, source_dir)
+    return words.category_review_words(tables.clean_reviews, tables.dim_category)
+
+
+def review_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import monthly
+
+    return monthly.review_bursts(builder(spark, source_dir).clean_reviews)
+
+
+def rating_at_tip(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import monthly
+
+    tables = builder(spark, source_dir)
+    return monthly.rating_at_tip(tables.dim_tip, tables.clean_reviews)
+
+
+# --------------------------------------------------- places, gaps and advice
+
+
+def nearby_competitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import places
+
+    tables = builder(spark, source_dir)
+    return places.nearby_competitors(tables.businesses, tables.dim_category, tables.clean_reviews)
+
+
+def duplicate_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import places
+
+    return places.duplicate_businesses(builder(spark, source_dir).businesses)
+
+
+def mart_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans import gaps
+
+    t = builder(spark, source_dir)
+    return gaps.mart_gaps(t.businesses, t.dim_category, t.dim_checkin, t.dim_tip, t.clean_reviews, t.reviewers, t.reviews, t.elite_link)
+
+
+def recommend_businesses(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train on older reviews, save the model (default: the shared folder), recommend ten businesses to each user."""
+    from reviewmart.plans import recommend
+
+    tables = builder(spark, source_dir)
+    path = model_path if model_path is not None else fresh_dir(spark, "models") + "/recommendations"
+    return recommend.recommend_businesses(tables.businesses, tables.clean_reviews, path)

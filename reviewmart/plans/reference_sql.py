@@ -203,8 +203,8 @@ business_summary AS (
 """
 
 
-def _with(body: str) -> str:
-    return f"WITH {WAREHOUSE_CTES}\n{body}"
+def _with(body: str, more: str = "") -> str:
+    return f"WITH {WAREHOUSE_CTES}{more}\n{body}"
 
 
 def _table(name: str) -> str:
@@ -444,8 +444,81 @@ triples AS (
   FROM parsed WHERE day IS NOT NULL AND hour_text <> '' AND CAST(hour_text AS INTEGER) BETWEEN 0 AND 23)
 SELECT hour, count(*) AS visit_hours FROM triples GROUP BY hour ORDER BY hour"""
 
+# ------------------------------------------------- businesses over time and space
+
+CATEGORY_REVIEW_WORDS = _with("""
+SELECT category, word, count(*) AS reviews, avg(stars) AS average_stars
+FROM (SELECT DISTINCT review_id, business_id, stars, unnest(regexp_extract_all(lower(text), '[\\p{L}\\p{M}]+')) AS word FROM clean)
+JOIN dim_category USING (business_id) GROUP BY ALL""")
+
+FACT_BUSINESS_MONTH = _with(f"""
+SELECT business_id, CAST(date_trunc('month', date) AS DATE) AS month, CAST(sum(reviews) AS BIGINT) AS reviews, avg(stars) AS average_stars,
+       CAST(sum(useful) AS BIGINT) AS useful, CAST(sum(tips) AS BIGINT) AS tips, CAST(sum(compliments) AS BIGINT) AS compliments,
+       CAST(sum(days) AS BIGINT) AS checkin_days
+FROM (
+  SELECT business_id, date, 1 AS reviews, stars, useful, 0 AS tips, 0 AS compliments, 0 AS days FROM clean
+  UNION ALL SELECT business_id, date, 0, NULL, 0, 1, coalesce({_whole("compliment_count")}, 0), 0 FROM dim_tip WHERE date IS NOT NULL
+  UNION ALL SELECT business_id, date, 0, NULL, 0, 0, 0, 1 FROM dim_checkin)
+GROUP BY ALL""")
+
+RATING_AT_TIP = _with("""
+SELECT tip_id, t.business_id, t.date, count(review_id) AS reviews, avg(stars) AS average_stars
+FROM dim_tip t LEFT JOIN clean c ON c.business_id = t.business_id AND c.date < t.date
+WHERE t.date IS NOT NULL GROUP BY ALL""")
+
+REVIEW_BURSTS = _with("""
+SELECT m.business_id, m.month, m.reviews, count(b.review_id) / 12 AS expected, m.average_stars, avg(b.stars) AS stars_before
+FROM (SELECT business_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS reviews, avg(stars) AS average_stars
+      FROM clean GROUP BY ALL) m
+JOIN (SELECT business_id, min(date) AS first FROM clean GROUP BY ALL) f ON f.business_id = m.business_id AND f.first < m.month - INTERVAL 11 MONTH
+LEFT JOIN clean b ON b.business_id = m.business_id AND b.date < m.month AND b.date >= m.month - INTERVAL 12 MONTH
+GROUP BY ALL HAVING m.reviews > count(b.review_id) / 12 + 3 * sqrt(count(b.review_id) / 12 + 1)""")
+
+_KM = """2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+  + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))"""
+_LOCATED = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+
+NEARBY_COMPETITORS = _with(f"""
+SELECT a.business_id, count(b.business_id) AS competitors, a.average_stars,
+       CASE WHEN a.average_stars IS NOT NULL THEN count(*) FILTER (b.average_stars > a.average_stars) END AS better_rated
+FROM rated a LEFT JOIN rated b ON a.business_id <> b.business_id AND {_KM} <= 1 AND list_has_any(a.categories, b.categories)
+GROUP BY a.business_id, a.average_stars""", f""",
+rated AS (
+  SELECT business_id, latitude, longitude, string_split(categories, ', ') AS categories, average_stars
+  FROM businesses_u LEFT JOIN (SELECT business_id, avg(stars) AS average_stars FROM clean GROUP BY ALL) USING (business_id) WHERE {_LOCATED})""")
+
+MART_GAPS = _with(f"""
+SELECT 'business' AS mart, business_id AS entity_id, unnest(list_filter([
+  CASE WHEN name IS NULL THEN 'name' END,
+  CASE WHEN business_id NOT IN (SELECT business_id FROM dim_category) THEN 'category' END,
+  CASE WHEN business_id NOT IN (SELECT business_id FROM dim_checkin) THEN 'checkin' END,
+  CASE WHEN business_id NOT IN (SELECT business_id FROM dim_tip) THEN 'tip' END,
+  CASE WHEN business_id NOT IN (SELECT business_id FROM clean) THEN 'review' END], lambda x: x IS NOT NULL)) AS missing
+FROM businesses_u
+UNION ALL
+SELECT 'user', user_id, unnest(list_filter([
+  CASE WHEN {" OR ".join(f"{_missing(c)} = 1" for c in _COLUMNS["reviewer"][1:])} THEN 'attributes' END,
+  CASE WHEN user_id NOT IN (SELECT user_id FROM reviews_u WHERE user_id IS NOT NULL GROUP BY user_id
+                            HAVING count(useful) > 0 AND count(cool) > 0 AND count(funny) > 0 AND count(stars) > 0) THEN 'review' END,
+  CASE WHEN user_id NOT IN (SELECT user_id FROM elite WHERE year IS NOT NULL) THEN 'elite' END], lambda x: x IS NOT NULL))
+FROM reviewers_u""")
+
+REVIEWER_RETENTION = _with("""
+SELECT first_year, year - first_year AS years_later, new_users, count(*) AS active_users, count(*) / new_users AS active_share
+FROM active JOIN started USING (user_id) JOIN (SELECT first_year, count(*) AS new_users FROM started GROUP BY ALL) USING (first_year)
+GROUP BY first_year, year, new_users""", """,
+active AS (SELECT DISTINCT user_id, CAST(year(date) AS INTEGER) AS year FROM reviews_u WHERE user_id IS NOT NULL AND date IS NOT NULL),
+started AS (SELECT user_id, min(year) AS first_year FROM active GROUP BY ALL)""")
+
 # Statement per query name.
 REFERENCE_SQL = {
+    "category_review_words": CATEGORY_REVIEW_WORDS,
+    "fact_business_month": FACT_BUSINESS_MONTH,
+    "rating_at_tip": RATING_AT_TIP,
+    "review_bursts": REVIEW_BURSTS,
+    "nearby_competitors": NEARBY_COMPETITORS,
+    "mart_gaps": MART_GAPS,
+    "reviewer_retention": REVIEWER_RETENTION,
     "read_tip_csv": READ_TIP_CSV,
     "read_business_json": READ_BUSINESS_JSON,
     "read_checkin_json": READ_CHECKIN_JSON,

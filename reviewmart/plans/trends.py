@@ -78,6 +78,19 @@ def reviewer_activity_by_year(reviews: DataFrame, elite: DataFrame) -> DataFrame
     return both.groupBy("user_id", "year").agg(F.sum("reviews").alias("reviews"), F.max("elite").alias("elite"))
 
 
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """How many of the users who first wrote in a year wrote again so many years later, and their share."""
+    dated = reviews.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
+    # At most one row per user and calendar year from here on.
+    years = dated.select("user_id", F.year("date").alias("year")).distinct()
+    first = F.min("year").over(Window.partitionBy("user_id"))
+    active = years.select(first.alias("first_year"), "year").groupBy("first_year", (F.col("year") - F.col("first_year")).alias("years_later"))
+    counts = active.agg(F.count("*").alias("active_users"))
+    new_users = F.max(F.when(F.col("years_later") == 0, F.col("active_users"))).over(Window.partitionBy("first_year"))
+    rows = counts.withColumn("new_users", new_users)
+    return rows.select("first_year", "years_later", "new_users", "active_users", (F.col("active_users") / F.col("new_users")).alias("active_share"))
+
+
 def late_review_report(reviews: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Reviews by how many months (30 days, rounded up) they are older than the newest review that came before them.
 

@@ -27,7 +27,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmart.plans import cleaning, dimensions, facts
+from reviewmart.plans import cleaning, dimensions, facts, monthly
 from reviewmart.session import new_run_id
 from reviewmart.sources.catalog import Sources
 
@@ -76,6 +76,7 @@ TABLE_KEYS = {
     "fact_business": ["category_id", "checkin_id", "review_id"],
     "business_location_link": ["business_id"],
     "user_elite_link": ["user_id", "year"],
+    "fact_business_month": ["business_id", "month"],
 }
 
 # Fact columns that must find their dimension row: (fact, column, dimension).
@@ -206,6 +207,10 @@ class MartBuilder:
     def fact_business(self) -> DataFrame:
         return facts.fact_business(self.clean_reviews, self.business_base)
 
+    @cached_property
+    def fact_business_month(self) -> DataFrame:
+        return monthly.fact_business_month(self.clean_reviews, self.dim_tip, self.dim_checkin)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -235,6 +240,7 @@ BUILT_FROM = {
     "review_bus": ["reviews"],
     "business_location_link": ["businesses"],
     "user_elite_link": ["elite_link"],
+    "fact_business_month": ["reviews"],
     "business_summary": ["businesses", "reviews", "business_base"],
     "fact_business": ["businesses", "reviews", "business_base"],
     "user_summary": ["reviewers", "reviews", "elite_link", "user_base"],
@@ -250,7 +256,7 @@ REPLACED = {
     "changed_reviewers": ["_stage/reviewers"],
     "changed_locations": ["dim_location"],
     "changed_signups": ["dim_time"],
-    "touched_businesses": ["business_summary", "fact_business"],
+    "touched_businesses": ["business_summary", "fact_business", "fact_business_month"],
     "touched_users": ["user_summary", "fact_users"],
 }
 REPLACED_BY = {table: keys for keys, tables in REPLACED.items() for table in tables}

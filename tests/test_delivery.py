@@ -10,7 +10,7 @@ from reviewmart.plans.warehouse import WAREHOUSE_TABLES, MartBuilder, build_tabl
 from reviewmart.sources.catalog import Sources, read_sources
 from reviewmart.sources.schemas import SOURCE_SCHEMAS
 
-TABLES = [*WAREHOUSE_TABLES, "business_location_link", "user_elite_link"]
+TABLES = [*WAREHOUSE_TABLES, "business_location_link", "user_elite_link", "fact_business_month"]
 
 
 def part(sources, low, high):

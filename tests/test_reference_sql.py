@@ -31,8 +31,8 @@ def test_ranked_reports_are_sorted(spark):
     """Order is invisible to a multiset comparison, so check it row by row."""
     folder = data("sf0.001")
     con = duckdb_over(folder)
-    for name in ["influential_users", "signup_dates", "top_stars", "category_stars", "visits_state",
-                 "visits_city", "tip_compliments", "checkin_weekdays", "most_tipped"]:
+    for name in ["elite_years", "top_reviewers", "signups_by_date", "signups_by_weekday", "latest_review",
+                 "most_visited", "most_tipped", "reviews_per_year", "checkin_hours"]:
         got = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
         want = [tuple(r) for r in con.execute(REFERENCE_SQL[name]).fetchall()]
         assert got == want, name

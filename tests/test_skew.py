@@ -1,7 +1,10 @@
 """Salted expansion of a busy entity against a plain join."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
+from reviewmart.operators.aggregate import attach_group_totals
 from reviewmart.operators.skew import salted_entity_join
 
 
@@ -20,3 +23,28 @@ def test_salted_join_equals_plain_join_and_spreads_the_hot_key(spark):
         salted.where(F.col("key") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
     )
     assert hot_partitions > 1
+
+
+def test_totals_of_a_busy_key_are_joined_in_several_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(60000, numPartitions=12).select(
+            F.sha2(F.col("id").cast("string"), 256).alias("row"), F.when(F.col("id") % 3 == 0, "busy").otherwise(F.concat(F.lit("k"), F.col("id") % 500)).alias("key")
+        )
+        joined = attach_group_totals(rows, ["key"], {"n": F.count("row")})
+        found = joined.select("key", "n", F.spark_partition_id().alias("part")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    per_task = Counter(r.part for r in found if r.key == "busy")
+    assert len(found) == 60000 and {r.n for r in found if r.key == "busy"} == {20000}
+    assert max(per_task.values()) < 10000
