@@ -26,6 +26,7 @@ from reviewmart.plans.warehouse import (
     BUILT_FROM,
     FOREIGN_KEYS,
     REPLACED_BY,
+    RESOLVED_KEYS,
     STAGE,
     TABLE_KEYS,
     WAREHOUSE_TABLES,
@@ -34,6 +35,7 @@ from reviewmart.plans.warehouse import (
     open_latest,
     orphan_keys,
     publish,
+    published_keys,
     published_tables,
     read_segments,
     run_together,
@@ -68,6 +70,7 @@ class DeliveryLoad:
         needed = [*WAREHOUSE_TABLES, *[f"{STAGE}/{s}" for s in (*UNIQUE, "elite_link")]]
         if {r["run_id"] for r in published if r["table_name"] in needed} != {max(r["run_id"] for r in published)} or not set(needed) <= set(self.segments):
             raise ValueError("a delivery needs a warehouse whose tables were all published together; run a full refresh first")
+        self.keys = published_keys(spark, root)
         self.tables = [n for n in TABLE_KEYS if n in self.segments]
         self.run_id = new_run_id()
         self.run_path = f"{self.root}/runs/{self.run_id}"
@@ -98,11 +101,11 @@ class DeliveryLoad:
         # Each changed row, and the row it replaces, if any.
         (business, business_before), (review, review_before), (reviewer, reviewer_before), days, tips, years = run_together([
             *[lambda n=n: merge(n) for n in UNIQUE],
-            lambda: add("dim_checkin", dimensions.dim_checkin(self.delivery.checkin), ["checkin_id"]),
-            lambda: add("dim_tip", dimensions.dim_tip(self.delivery.tip), ["tip_id"]),
+            lambda: add("dim_checkin", dimensions.dim_checkin(self.delivery.checkin, self.keys), ["checkin_id"]),
+            lambda: add("dim_tip", dimensions.dim_tip(self.delivery.tip, self.keys), ["tip_id"]),
             lambda: add(f"{STAGE}/elite_link", dimensions.elite_link(self.delivery.elite), ["user_id", "year"]),
         ])
-        places = [dimensions.business_location_link(b) for b in (business, business_before)]
+        places = [dimensions.business_location_link(b, self.keys) for b in (business, business_before)]
         keys = {
             "changed_businesses": [business],
             "changed_reviews": [review],
@@ -121,20 +124,20 @@ class DeliveryLoad:
     def update_dimensions(self) -> None:
         """Dimension rows of changed records; shared locations and sign-up days are derived from all who share them."""
         changed = {n: self.spark.read.parquet(f"{self.run_path}/{STAGE}/{n}") for n in (*UNIQUE, "elite_link")}
-        places = dimensions.business_location_link(self.now(f"{STAGE}/businesses")).join(self.replaced("changed_locations"), "location_id", "left_semi")
+        places = dimensions.business_location_link(self.now(f"{STAGE}/businesses"), self.keys).join(self.replaced("changed_locations"), "location_id", "left_semi")
         residents = self.now(f"{STAGE}/businesses").join(places.select("business_id"), "business_id", "left_semi")
         signups = self.now(f"{STAGE}/reviewers").join(self.replaced("changed_signups"), "member_since", "left_semi")
-        years = dimensions.dim_elite(self.delivery.elite)
+        years = dimensions.dim_elite(self.delivery.elite, self.keys)
         new = {
-            "dim_category": dimensions.dim_category(changed["businesses"]),
-            "dim_hours": dimensions.dim_hours(changed["businesses"]),
-            "dim_location": dimensions.dim_location(residents),
+            "dim_category": dimensions.dim_category(changed["businesses"], self.keys),
+            "dim_hours": dimensions.dim_hours(changed["businesses"], self.keys),
+            "dim_location": dimensions.dim_location(residents, self.keys),
             "dim_review": dimensions.dim_review(changed["reviews"]),
             "review_bus": dimensions.review_bus(changed["reviews"]),
-            "dim_time": dimensions.dim_time(signups),
+            "dim_time": dimensions.dim_time(signups, self.keys),
             "dim_elite": years.join(self.old.dim_elite, "elite_id", "left_anti").select(years.columns),
-            "business_location_link": dimensions.business_location_link(changed["businesses"]),
-            "user_elite_link": dimensions.user_elite_link(changed["elite_link"]),
+            "business_location_link": dimensions.business_location_link(changed["businesses"], self.keys),
+            "user_elite_link": dimensions.user_elite_link(changed["elite_link"], self.keys),
         }
         run_together([lambda n=n, df=df: self.write(n, df) for n, df in new.items() if n in self.tables])
 
@@ -142,7 +145,7 @@ class DeliveryLoad:
         """Summary and fact rows of touched businesses and users, from all of their records."""
 
         def rebuild(tables: list[str], touched: str, inputs: list[str]) -> None:
-            entities, builder = self.replaced(touched), MartBuilder(self.delivery)
+            entities, builder = self.replaced(touched), MartBuilder(self.delivery, self.keys)
             for name in inputs:
                 stored = self.now(name if name in self.tables else f"{STAGE}/{name}")
                 builder.use(name, stored.join(entities, entities.columns, "left_semi"))
@@ -180,7 +183,8 @@ def load_delivery(spark: SparkSession, delivery: Sources, root: str, most_segmen
     """Merge a delivery into the warehouse published below ``root``; return (table_name, row_count) of its tables.
 
     Afterwards every table holds the rows, keys included, of a full refresh over all sources delivered so far.  Loading a
-    delivery again changes nothing.  Tables with more than ``most_segments`` segments are then written whole.
+    delivery again changes nothing.  A new natural key whose surrogate key is taken stops the load; a full refresh
+    resolves that.  Tables with more than ``most_segments`` segments are then written whole.
     """
     load = DeliveryLoad(spark, delivery, root)
     load.merge_sources()
@@ -189,6 +193,7 @@ def load_delivery(spark: SparkSession, delivery: Sources, root: str, most_segmen
     load.check()
     staged = [f"{STAGE}/{s}" for s in (*UNIQUE, "elite_link")]
     lines = run_together([lambda n=n: load.updated(n) for n in [*load.tables, *staged]])
+    lines += [(n, None, load.segments[n]) for n in [RESOLVED_KEYS] if n in load.segments]
     publish(spark, root, load.run_id, lines)
     if max(len(segments) for *_, segments in lines) > most_segments:
         compact(spark, root)

@@ -1,7 +1,7 @@
 """Dimension tables and the links that carry their keys into the facts.
 
 Every builder is a pure function from DataFrames to DataFrames.  Keys come
-from :func:`reviewmart.functions.surrogate_key` over the natural key, so a
+from :class:`reviewmart.functions.keys.DimensionKeys` over the natural key, so a
 link or fact computes a dimension key on its own rows without joining the
 dimension back.
 """
@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from reviewmart.functions.dates import parse_date_prefix
-from reviewmart.functions.keys import surrogate_key
+from reviewmart.functions.keys import KEYS, NATURAL_KEYS, DimensionKeys
 from reviewmart.functions.nulls import any_missing
 from reviewmart.functions.numbers import whole_number
 from reviewmart.operators.reshape import struct_to_columns, unpivot_struct
@@ -25,14 +24,10 @@ DEFAULT_HOURS = "00:00-00:00"
 # Separator of the category list: exactly a comma followed by one space.
 CATEGORY_SEPARATOR = ", "
 
-LOCATION_COLUMNS = ["location", "city", "state", "postal_code", "latitude", "longitude"]
+LOCATION_COLUMNS = NATURAL_KEYS["dim_location"]
 
 
-def category_key() -> F.Column:
-    return surrogate_key(F.col("business_id"), F.col("category"))
-
-
-def dim_category(businesses: DataFrame) -> DataFrame:
+def dim_category(businesses: DataFrame, keys: DimensionKeys = KEYS) -> DataFrame:
     """One row per business and category, keyed by ``category_id``.
 
     ``businesses`` must be unique on business_id.  Items are not trimmed, so
@@ -44,7 +39,7 @@ def dim_category(businesses: DataFrame) -> DataFrame:
         "business_id",
         F.explode(F.array_distinct(F.split(F.col("categories"), CATEGORY_SEPARATOR))).alias("category"),
     )
-    return items.select("business_id", "category", category_key().alias("category_id"))
+    return items.select("business_id", "category", keys.of("dim_category").alias("category_id"))
 
 
 def checkin_days(checkin: DataFrame) -> DataFrame:
@@ -69,28 +64,22 @@ def checkin_days(checkin: DataFrame) -> DataFrame:
     )
 
 
-def dim_checkin(checkin: DataFrame) -> DataFrame:
+def dim_checkin(checkin: DataFrame, keys: DimensionKeys = KEYS) -> DataFrame:
     """One row per business and check-in day, keyed by ``checkin_id``.
 
     Businesses unknown to the business source are kept.
     """
-    return checkin_days(checkin).select(
-        "business_id", "date", surrogate_key(F.col("business_id"), F.col("date")).alias("checkin_id")
-    )
+    return checkin_days(checkin).select("business_id", "date", keys.of("dim_checkin").alias("checkin_id"))
 
 
-def hours_key() -> F.Column:
-    return surrogate_key(F.col("business_id"))
-
-
-def dim_hours(businesses: DataFrame) -> DataFrame:
+def dim_hours(businesses: DataFrame, keys: DimensionKeys = KEYS) -> DataFrame:
     """One row per business with its seven opening-hour strings, keyed by ``hours_id``.
 
     Days (or a whole struct) that are NULL hold ``00:00-00:00``; empty strings
     are kept as they are.
     """
     wide = struct_to_columns(businesses, ["business_id"], "hours", WEEKDAYS, DEFAULT_HOURS, lower=True)
-    return wide.withColumn("hours_id", hours_key())
+    return wide.withColumn("hours_id", keys.of("dim_hours"))
 
 
 def unpivot_hours(businesses: DataFrame) -> DataFrame:
@@ -98,18 +87,7 @@ def unpivot_hours(businesses: DataFrame) -> DataFrame:
     return unpivot_struct(businesses, ["business_id"], "hours", WEEKDAYS, "day", "hour")
 
 
-def location_key() -> F.Column:
-    return surrogate_key(
-        F.col("location"),
-        F.col("city"),
-        F.col("state"),
-        F.col("postal_code"),
-        (F.col("latitude"), DoubleType()),
-        (F.col("longitude"), DoubleType()),
-    )
-
-
-def _locations(businesses: DataFrame) -> DataFrame:
+def locations(businesses: DataFrame) -> DataFrame:
     return businesses.select(
         "business_id",
         F.col("address").alias("location"),
@@ -122,23 +100,23 @@ def _locations(businesses: DataFrame) -> DataFrame:
     )
 
 
-def business_location_link(businesses: DataFrame) -> DataFrame:
+def business_location_link(businesses: DataFrame, keys: DimensionKeys = KEYS) -> DataFrame:
     """Every business with its own name and the ``location_id`` of its address, which others may share."""
-    return _locations(businesses).select("business_id", "business_name", location_key().alias("location_id"))
+    return locations(businesses).select("business_id", "business_name", keys.of("dim_location").alias("location_id"))
 
 
-def dim_location(businesses: DataFrame) -> DataFrame:
+def dim_location(businesses: DataFrame, keys: DimensionKeys = KEYS) -> DataFrame:
     """One row per distinct address, keyed by ``location_id``.
 
     The natural key is (location, city, state, postal_code, latitude,
     longitude) compared exactly, NULL parts included.  ``business_name`` is
     the smallest non-NULL name found at the address.
     """
-    grouped = _locations(businesses).groupBy(*LOCATION_COLUMNS).agg(F.min("business_name").alias("business_name"))
-    return grouped.select(location_key().alias("location_id"), *LOCATION_COLUMNS, "business_name")
+    grouped = locations(businesses).groupBy(*LOCATION_COLUMNS).agg(F.min("business_name").alias("business_name"))
+    return grouped.select(keys.of("dim_location").alias("location_id"), *LOCATION_COLUMNS, "business_name")
 
 
-def dim_tip(tip: DataFrame) -> DataFrame:
+def dim_tip(tip: DataFrame, keys: DimensionKeys = KEYS) -> DataFrame:
     """Distinct cleaned tips, keyed by ``tip_id``.
 
     Rows with a NULL in any column (user_id included) are dropped first;
@@ -146,10 +124,9 @@ def dim_tip(tip: DataFrame) -> DataFrame:
     compliment_count, date, text) as raw text.  ``date`` is the parsed
     leading day of the raw date, NULL when there is none.
     """
-    natural = ["business_id", "compliment_count", "date", "text"]
-    distinct = tip.where(~any_missing(tip)).select(*natural).distinct()
+    distinct = tip.where(~any_missing(tip)).select(NATURAL_KEYS["dim_tip"]).distinct()
     return distinct.select(
-        surrogate_key(*[F.col(c) for c in natural]).alias("tip_id"),
+        keys.of("dim_tip").alias("tip_id"),
         "business_id",
         "text",
         parse_date_prefix(F.col("date")).alias("date"),
@@ -168,10 +145,6 @@ def business_tip_totals(tips: DataFrame) -> DataFrame:
     )
 
 
-def elite_key(year: F.Column) -> F.Column:
-    return surrogate_key(year)
-
-
 def elite_link(elite: DataFrame) -> DataFrame:
     """Distinct (user_id, year) pairs with a non-NULL year."""
     return (
@@ -181,22 +154,18 @@ def elite_link(elite: DataFrame) -> DataFrame:
     )
 
 
-def user_elite_link(elite: DataFrame) -> DataFrame:
+def user_elite_link(elite: DataFrame, keys: DimensionKeys = KEYS) -> DataFrame:
     """Every user with their elite years and the ``elite_id`` of each, users without reviews included."""
-    return elite_link(elite).withColumn("elite_id", elite_key(F.col("year")))
+    return elite_link(elite).withColumn("elite_id", keys.of("dim_elite"))
 
 
-def dim_elite(elite: DataFrame) -> DataFrame:
+def dim_elite(elite: DataFrame, keys: DimensionKeys = KEYS) -> DataFrame:
     """One row per elite year, keyed by ``elite_id``."""
     years = elite.where(F.col("year").isNotNull()).select("year").distinct()
-    return years.select("year", elite_key(F.col("year")).alias("elite_id"))
-
-
-def time_key(day: F.Column) -> F.Column:
-    return surrogate_key(day)
+    return years.select("year", keys.of("dim_elite").alias("elite_id"))
 
 
-def dim_time(reviewers: DataFrame) -> DataFrame:
+def dim_time(reviewers: DataFrame, keys: DimensionKeys = KEYS) -> DataFrame:
     """One row per sign-up day with its year, month and day, keyed by ``date_id``."""
     days = reviewers.where(F.col("member_since").isNotNull()).select("member_since").distinct()
     d = F.col("member_since")
@@ -205,7 +174,7 @@ def dim_time(reviewers: DataFrame) -> DataFrame:
         F.year(d).alias("member_year"),
         F.month(d).alias("member_month"),
         F.dayofmonth(d).alias("member_day"),
-        time_key(d).alias("date_id"),
+        keys.of("dim_time").alias("date_id"),
     )
 
 

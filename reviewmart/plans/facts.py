@@ -18,17 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.functions.keys import KEYS, DimensionKeys
 from reviewmart.functions.nulls import any_missing
+from reviewmart.functions.numbers import whole_number
 from reviewmart.operators.aggregate import attach_group_totals
 from reviewmart.operators.skew import salted_entity_join
-from reviewmart.plans.dimensions import (
-    authored,
-    elite_key,
-    hours_key,
-    location_key,
-    time_key,
-)
-from reviewmart.functions.numbers import whole_number
+from reviewmart.plans.dimensions import authored
 
 TOTALS = ["reviews_useful_count", "reviews_cool_count", "reviews_funny_count", "reviews_stars_count"]
 
@@ -63,7 +58,7 @@ def user_review_totals(reviews: DataFrame) -> DataFrame:
 USER_ATTRIBUTES = ["name", "member_since", "fans", "average_stars", "review_count"]
 
 
-def user_base(reviewers: DataFrame, reviews: DataFrame, elite_pairs: DataFrame) -> DataFrame:
+def user_base(reviewers: DataFrame, reviews: DataFrame, elite_pairs: DataFrame, keys: DimensionKeys = KEYS) -> DataFrame:
     """One row per user reaching the user fact, with the list of elite years.
 
     A user needs complete attributes (no NULL or NaN), authored reviews whose
@@ -83,7 +78,7 @@ def user_base(reviewers: DataFrame, reviews: DataFrame, elite_pairs: DataFrame)
     return (
         users.join(complete, "user_id")
         .join(years, "user_id")
-        .withColumn("date_id", time_key(F.col("member_since")))
+        .withColumn("date_id", keys.of("dim_time"))
     )
 
 
@@ -109,7 +104,7 @@ def user_summary(base: DataFrame) -> DataFrame:
     return base.select(*USER_SUMMARY_COLUMNS)
 
 
-def fact_users(reviews: DataFrame, base: DataFrame) -> DataFrame:
+def fact_users(reviews: DataFrame, base: DataFrame, keys: DimensionKeys = KEYS) -> DataFrame:
     """User mart fact: one row per elite user, authored review and elite year."""
     pairs = authored(reviews).select("review_id", "user_id")
     load = F.col("n_reviews") * F.col("n_elite_years")
@@ -119,7 +114,7 @@ def fact_users(reviews: DataFrame, base: DataFrame) -> DataFrame:
         "user_id",
         "review_id",
         *TOTALS,
-        elite_key(F.col("year")).alias("elite_id"),
+        keys.of("dim_elite").alias("elite_id"),
         "date_id",
         "fans",
         "average_stars",
@@ -137,6 +132,7 @@ def business_base(
     checkins: DataFrame,
     tips: DataFrame,
     clean: DataFrame,
+    keys: DimensionKeys = KEYS,
 ) -> DataFrame:
     """One row per business reaching the business fact, with its key lists.
 
@@ -157,8 +153,8 @@ def business_base(
     named = named.select(
         "business_id",
         "business_name",
-        location_key().alias("location_id"),
-        hours_key().alias("hours_id"),
+        keys.of("dim_location").alias("location_id"),
+        keys.of("dim_hours").alias("hours_id"),
     )
     per_category = categories.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n_categories"), F.collect_list("category_id").alias("category_ids")

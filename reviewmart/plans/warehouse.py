@@ -27,6 +27,8 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmart.functions.keys import KEYS, NATURAL_KEYS, DimensionKeys
+from reviewmart.functions.nulls import any_missing
 from reviewmart.plans import cleaning, dimensions, facts, monthly
 from reviewmart.session import new_run_id
 from reviewmart.sources.catalog import Sources
@@ -95,8 +97,9 @@ FOREIGN_KEYS = [
 class MartBuilder:
     """Lazily built warehouse tables over one set of sources."""
 
-    def __init__(self, sources: Sources):
+    def __init__(self, sources: Sources, keys: DimensionKeys = KEYS):
         self.sources = sources
+        self.keys = keys
 
     # Unique and cleaned sources.
     @cached_property
@@ -118,15 +121,15 @@ class MartBuilder:
     # Dimensions.
     @cached_property
     def dim_category(self) -> DataFrame:
-        return dimensions.dim_category(self.businesses)
+        return dimensions.dim_category(self.businesses, self.keys)
 
     @cached_property
     def dim_checkin(self) -> DataFrame:
-        return dimensions.dim_checkin(self.sources.checkin)
+        return dimensions.dim_checkin(self.sources.checkin, self.keys)
 
     @cached_property
     def dim_hours(self) -> DataFrame:
-        return dimensions.dim_hours(self.businesses)
+        return dimensions.dim_hours(self.businesses, self.keys)
 
     @cached_property
     def unpivot_hours(self) -> DataFrame:
@@ -134,15 +137,15 @@ class MartBuilder:
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return dimensions.dim_location(self.businesses)
+        return dimensions.dim_location(self.businesses, self.keys)
 
     @cached_property
     def business_location_link(self) -> DataFrame:
-        return dimensions.business_location_link(self.businesses)
+        return dimensions.business_location_link(self.businesses, self.keys)
 
     @cached_property
     def dim_tip(self) -> DataFrame:
-        return dimensions.dim_tip(self.sources.tip)
+        return dimensions.dim_tip(self.sources.tip, self.keys)
 
     @cached_property
     def business_tip_totals(self) -> DataFrame:
@@ -162,15 +165,15 @@ class MartBuilder:
 
     @cached_property
     def user_elite_link(self) -> DataFrame:
-        return dimensions.user_elite_link(self.sources.elite)
+        return dimensions.user_elite_link(self.sources.elite, self.keys)
 
     @cached_property
     def dim_elite(self) -> DataFrame:
-        return dimensions.dim_elite(self.sources.elite)
+        return dimensions.dim_elite(self.sources.elite, self.keys)
 
     @cached_property
     def dim_time(self) -> DataFrame:
-        return dimensions.dim_time(self.reviewers)
+        return dimensions.dim_time(self.reviewers, self.keys)
 
     # Totals, summaries and facts.
     @cached_property
@@ -183,7 +186,7 @@ class MartBuilder:
 
     @cached_property
     def user_base(self) -> DataFrame:
-        return facts.user_base(self.reviewers, self.reviews, self.elite_link)
+        return facts.user_base(self.reviewers, self.reviews, self.elite_link, self.keys)
 
     @cached_property
     def user_summary(self) -> DataFrame:
@@ -191,12 +194,12 @@ class MartBuilder:
 
     @cached_property
     def fact_users(self) -> DataFrame:
-        return facts.fact_users(self.reviews, self.user_base)
+        return facts.fact_users(self.reviews, self.user_base, self.keys)
 
     @cached_property
     def business_base(self) -> DataFrame:
         return facts.business_base(
-            self.businesses, self.dim_category, self.dim_checkin, self.dim_tip, self.clean_reviews
+            self.businesses, self.dim_category, self.dim_checkin, self.dim_tip, self.clean_reviews, self.keys
         )
 
     @cached_property
@@ -211,6 +214,15 @@ class MartBuilder:
     def fact_business_month(self) -> DataFrame:
         return monthly.fact_business_month(self.clean_reviews, self.dim_tip, self.dim_checkin)
 
+    def natural_keys(self, dimension: str) -> DataFrame:
+        """Rows with the natural key's columns of every row of a dimension, before its surrogate key hides them."""
+        rows = {
+            "dim_hours": lambda: self.businesses,
+            "dim_location": lambda: dimensions.locations(self.businesses),
+            "dim_tip": lambda: self.sources.tip.where(~any_missing(self.sources.tip)),
+        }
+        return rows[dimension]() if dimension in rows else self.table(dimension)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -225,6 +237,7 @@ class MartBuilder:
 
 # Where a run keeps the rows that tables are built from.
 STAGE = "_stage"
+RESOLVED_KEYS = f"{STAGE}/resolved_keys"
 
 # What each table is built from, stored first by a build.  The bases are the
 # joined entities that a summary and its fact share.
@@ -383,6 +396,31 @@ def stage(spark: SparkSession, builder: MartBuilder, run_path: str, names: list[
     run_together([lambda n=n: store(n) for n in names])
 
 
+class KeysCollided(RuntimeError):
+    """Natural keys of a dimension share a digest; they have keys of their own now."""
+
+
+def resolve_keys(builder: MartBuilder, dimensions: list[str]) -> None:
+    """Stop with ``KeysCollided`` after resolving the collisions in stored dimensions, if there are any."""
+
+    def resolve(name: str) -> bool:
+        texts = builder.natural_keys(name).select(builder.keys.text(name).alias("text"))
+        return builder.keys.resolve(name, texts, builder.table(name).select(F.col(TABLE_KEYS[name][0]).alias("key")))
+
+    if any(run_together([lambda n=n: resolve(n) for n in dimensions if n in NATURAL_KEYS])):
+        raise KeysCollided()
+
+
+def published_keys(spark: SparkSession, root: str) -> DimensionKeys:
+    """How the published tables resolve collisions of surrogate keys."""
+    resolved: dict[str, dict[str, int]] = {}
+    published = open_latest(spark, root) if latest_run(spark, root) else None
+    if published and RESOLVED_KEYS in published.names:
+        for row in published.table(RESOLVED_KEYS).collect():  # a few rows, see DimensionKeys.resolve
+            resolved.setdefault(row["dimension"], {})[row["text"]] = row["key"]
+    return DimensionKeys(resolved)
+
+
 def write_tables(
     spark: SparkSession,
     builder: MartBuilder,
@@ -416,6 +454,7 @@ def write_tables(
             builder.use(name, spark.read.parquet(f"{run_path}/{name}"))
             if after_table is not None:
                 after_table(name)
+        resolve_keys(builder, wave)
     return spark.createDataFrame([(n, counts[n]) for n in names], "table_name string, row_count bigint")
 
 
@@ -425,20 +464,32 @@ def build_tables(
     root: str,
     names: list[str],
     after_table: Callable[[str], None] | None = None,
+    keys: DimensionKeys | None = None,
 ) -> tuple[str, DataFrame]:
     """Build, store, check and publish ``names`` into a new run below ``root``.
 
     Returns the run folder and the (table_name, row_count) rows.  Errors
     propagate; an unpublished run is simply ignored by readers.  Published tables that are not built anew stay in
     use; if their keys no longer fit the new ones, the build fails instead of publishing a mixture.
+
+    Natural keys with the same digest are found when the dimensions are stored.  The build then starts again, in another run, with
+    other keys for all but one of them.  The published warehouse remembers these, so later builds and deliveries use them too.
     """
+    keys = keys or published_keys(spark, root)
     run_id = new_run_id()
     run_path = f"{root.rstrip('/')}/runs/{run_id}"
     published = open_latest(spark, root) if latest_run(spark, root) else None
-    counts = write_tables(spark, MartBuilder(sources), run_path, names, after_table)
+    try:
+        counts = write_tables(spark, MartBuilder(sources, keys), run_path, names, after_table)
+    except KeysCollided:
+        return build_tables(spark, sources, root, names, after_table, keys)
     check_tables(spark, run_path, names, published)
     staged = dict.fromkeys(f"{STAGE}/{source}" for name in names for source in BUILT_FROM[name] if source not in BASES)
     rows = [(r["table_name"], r["row_count"], [run_id]) for r in counts.collect()]  # one row per table
+    resolved = [(dimension, text, key) for dimension, pairs in keys.resolved.items() for text, key in pairs.items()]
+    if resolved:
+        spark.createDataFrame(resolved, "dimension string, text string, key long").write.parquet(f"{run_path}/{RESOLVED_KEYS}")
+        staged[RESOLVED_KEYS] = None
     publish(spark, root, run_id, rows + [(name, None, [run_id]) for name in staged])
     return run_path, counts
 

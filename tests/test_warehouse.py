@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data
+from reviewmart.functions.keys import NATURAL_KEYS, DimensionKeys, digest
 from reviewmart.plans.warehouse import (
+    TABLE_KEYS,
     WAREHOUSE_TABLES,
+    MartBuilder,
     WarehouseCheckError,
     build_tables,
     check_tables,
@@ -13,7 +16,8 @@ from reviewmart.plans.warehouse import (
     open_latest,
     published_counts,
 )
-from reviewmart.sources.catalog import read_sources
+from reviewmart.sources.catalog import Sources, read_sources
+from reviewmart.sources.schemas import SOURCE_SCHEMAS
 
 
 class Stop(RuntimeError):
@@ -77,3 +81,24 @@ def test_check_rejects_repeated_keys_and_orphans(spark, tmp_path):
     fact.write.parquet(f"{run2}/fact_users")
     with pytest.raises(WarehouseCheckError):
         check_tables(spark, run2, ["dim_elite", "dim_time", "fact_users"])
+
+
+def test_colliding_keys_are_told_apart(spark, tmp_path):
+    """Digests of 12 bits make many natural keys collide; each still gets a key of its own, the same in every build."""
+    sources, tables = read_sources(spark, data("sf0.001")), [*WAREHOUSE_TABLES, "business_location_link", "user_elite_link"]
+    runs = [build_tables(spark, s, str(tmp_path / n), tables, keys=DimensionKeys(bits=12))[0] for n, s in
+            [("a", sources), ("b", Sources(**{n: sources.table(n).repartition(5) for n in SOURCE_SCHEMAS}))]]
+    first, second = (lambda name: spark.read.parquet(f"{runs[0]}/{name}")), (lambda name: spark.read.parquet(f"{runs[1]}/{name}"))
+    usual = MartBuilder(sources)
+    for name in NATURAL_KEYS:
+        key = TABLE_KEYS[name][0]
+        assert first(name).select(key).distinct().count() == first(name).count() == usual.table(name).count()
+        assert first(name).exceptAll(second(name)).count() == 0
+    assert first("dim_tip").where("tip_id BETWEEN -2048 AND 2047").count() == first("dim_tip").count() > 0
+    collided = len(set(usual.dim_category.select(digest(DimensionKeys().text("dim_category"), 12)).toPandas().iloc[:, 0])) < usual.dim_category.count()
+    assert collided, "the test needs collisions"
+    # The fact still tells the categories, places and days of each business apart.
+    fact = first("fact_business").join(first("dim_category").select("category_id", "category"), "category_id").join(first("dim_checkin").select("checkin_id", "date"), "checkin_id")
+    want = usual.fact_business.join(usual.dim_category.select("category_id", "category"), "category_id").join(usual.dim_checkin.select("checkin_id", "date"), "checkin_id")
+    natural = ["business_id", "category", "date", "review_id"]
+    assert fact.select(natural).exceptAll(want.select(natural)).count() == 0 and fact.count() == want.count()
