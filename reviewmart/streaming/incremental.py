@@ -6,8 +6,8 @@ in :func:`reviewmart.operators.keep_most_complete`).  Because that
 preference is a total order, the stored result does not depend on how the
 rows were cut into batches.
 
-Each merge appends only the winning copies of the batch to a new folder and
-then commits the batch; the table is the best committed copy per id, so no
+Each merge appends only the winning copies of the batch to a new folder, stores the
+totals that follow from them and then commits both with one marker; the table is the best committed copy per id, so no
 merge rewrites earlier data, a failed merge is invisible and a rerun of a
 committed batch does nothing.  ``compact`` folds the merges into a new base
 table so that reads stop growing with the number of merges.  Business totals are kept as snapshots updated
@@ -21,14 +21,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reviewmart.functions.nulls import any_missing, missing_count
 from reviewmart.operators.dedup import _order_terms, keep_most_complete
 from reviewmart.plans.dimensions import dim_review
 from reviewmart.sources.schemas import REVIEW
-from reviewmart.streaming.review_totals import TOTALS_SCHEMA, fold_deltas
 from reviewmart.streaming.snapshots import SnapshotTable
 
+MEASURES = ["reviews", "stars", "useful", "funny", "cool"]
+TOTALS_SCHEMA = StructType([StructField("business_id", StringType()), *[StructField(m, LongType()) for m in MEASURES]])
+
 
 def _preference(df: DataFrame) -> F.Column:
     return F.struct(missing_count(df).alias("missing"), *_order_terms(df))
@@ -57,8 +60,8 @@ class ReviewStore:
         return (row["path"], set(row["merges"])) if row else None
 
     def _merges(self) -> set[str]:
-        commits = self._read_log("commits")
-        return set() if commits is None else {r["path"] for r in commits.select("path").collect()}  # one row per merged batch
+        commits = self.totals.commits()
+        return set() if commits is None else {r["merge"] for r in commits.select("merge").collect()}  # one row per merged batch
 
     def _committed_paths(self) -> list[str]:
         """The latest base plus the merges that it does not cover, whatever their batch ids."""
@@ -77,10 +80,6 @@ class ReviewStore:
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/bases/attempt={attempt}")
         return True
 
-    def is_committed(self, batch_id: int) -> bool:
-        commits = self._read_log("commits")
-        return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
     def rows(self, ids: DataFrame | None = None) -> DataFrame:
         """The stored best copy of every review_id (of ``ids`` only, if given)."""
         paths = self._committed_paths()
@@ -97,7 +96,7 @@ class ReviewStore:
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch of review rows; False if ``batch_id`` was merged before."""
-        if self.is_committed(batch_id):
+        if self.totals.is_committed(batch_id):
             return False
         candidates = keep_most_complete(batch.select(*[f.name for f in REVIEW.fields]), "review_id")
         current = self.rows(candidates.select("review_id"))
@@ -116,12 +115,14 @@ class ReviewStore:
         winners.write.mode("errorifexists").parquet(staged)
         changes = self.spark.read.parquet(staged)
         changes.select("new.*").write.mode("errorifexists").parquet(path)
-        self.totals.commit(fold_deltas(self.totals.latest(), _deltas(changes)), batch_id)
-        marker = self.spark.createDataFrame([(path,)], "path string")
-        marker.coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.root}/commits/batch_id={batch_id}/attempt={attempt}"
-        )
-        return True
+        return self.totals.commit(fold_deltas(self.totals.latest(), _deltas(changes)), batch_id, path)
+
+
+def fold_deltas(previous: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Totals after adding signed deltas; businesses left with no review disappear."""
+    change = deltas.groupBy("business_id").agg(*[F.sum(m).alias(m) for m in MEASURES])
+    merged = previous.unionByName(change).groupBy("business_id").agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+    return merged.where(F.col("reviews") > 0)
 
 
 def _deltas(changes: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def _deltas(changes: DataFrame) -> DataFrame:
         return clean.select(
             "business_id",
             F.lit(sign).cast("bigint").alias("reviews"),
-            *[(F.col(c) * sign).cast("bigint").alias(c) for c in ["stars", "useful", "funny", "cool"]],
+            *[(F.col(c) * sign).cast("bigint").alias(c) for c in MEASURES[1:]],
         )
 
     return side("new", 1).unionByName(side("old", -1))

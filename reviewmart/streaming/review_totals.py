@@ -2,127 +2,20 @@
 
 Reviews can be re-delivered, edited (a later copy with one more useful vote
 and no text) or arrive late.  The totals must equal those over the clean
-reviews of the whole table: one best copy per review_id (see
-:func:`reviewmart.operators.keep_most_complete`), kept only when complete.
+reviews of the whole table: one best copy per review_id, kept only when complete.
 
-The stream keeps, per review_id, the best copy seen so far in Spark's state
-store (``applyInPandasWithState``).  When a new copy beats the stored one,
-the operator emits a retraction of the old copy (if it was clean) and an
-insertion of the new one (if clean).  The sink sums these signed deltas per
-business and folds them into a snapshot table.  Nothing is dropped for
+Each micro-batch is merged into a :class:`~reviewmart.streaming.incremental.ReviewStore`, which
+holds the best copies and corrects the totals by what changes.  Nothing is dropped for
 lateness, and the result does not depend on batch sizes or arrival order.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reviewmart.sources.schemas import REVIEW
-from reviewmart.streaming.snapshots import SnapshotTable, file_limit
-
-REVIEW_COLUMNS = [f.name for f in REVIEW.fields]
-_INTEGER_COLUMNS = {"stars", "useful", "funny", "cool", "spark_partition"}
-
-DELTA_SCHEMA = StructType(
-    [
-        StructField("business_id", StringType()),
-        StructField("reviews", LongType()),
-        StructField("stars", LongType()),
-        StructField("useful", LongType()),
-        StructField("funny", LongType()),
-        StructField("cool", LongType()),
-    ]
-)
-
-TOTALS_SCHEMA = DELTA_SCHEMA
-
-
-def _value(column: str, v):
-    """Python value of one pandas cell (pandas turns NULL integers into NaN)."""
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if column in _INTEGER_COLUMNS:
-        return int(v)
-    if isinstance(v, pd.Timestamp):
-        return v.date()
-    return v
-
-
-def preference(row: tuple) -> tuple:
-    """Sort key of a review copy: fewest NULLs, then columns in order, NULLs last."""
-    missing = sum(1 for v in row if v is None)
-    return (missing, tuple((v is None, 0 if v is None else v) for v in row))
-
-
-def is_clean(row: tuple | None) -> bool:
-    return row is not None and all(v is not None for v in row)
-
-
-def _delta(row: tuple, sign: int) -> tuple:
-    r = dict(zip(REVIEW_COLUMNS, row))
-    return (r["business_id"], sign, sign * r["stars"], sign * r["useful"], sign * r["funny"], sign * r["cool"])
-
-
-def best_copy_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep the best copy of one review_id; emit signed changes of its contribution."""
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in batches:
-        for values in pdf[REVIEW_COLUMNS].itertuples(index=False, name=None):
-            row = tuple(_value(c, v) for c, v in zip(REVIEW_COLUMNS, values))
-            if best is None or preference(row) < preference(best):
-                best = row
-    if best == old:
-        return
-    state.update(best)
-    out = []
-    if is_clean(old):
-        out.append(_delta(old, -1))
-    if is_clean(best):
-        out.append(_delta(best, 1))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
-
-
-def review_deltas(reviews: DataFrame) -> DataFrame:
-    """Signed per-review changes to business totals, from a stream of review rows."""
-    # The per-group function and its helpers travel to the Python workers by
-    # value, so executors need only pandas, not this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return (
-        reviews.where(F.col("review_id").isNotNull())
-        .groupBy("review_id")
-        .applyInPandasWithState(
-            best_copy_deltas,
-            outputStructType=DELTA_SCHEMA,
-            stateStructType=REVIEW,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-
-
-def fold_deltas(previous: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Totals after adding signed deltas; businesses left with no review disappear."""
-    measures = ["reviews", "stars", "useful", "funny", "cool"]
-    change = deltas.groupBy("business_id").agg(*[F.sum(m).alias(m) for m in measures])
-    merged = previous.unionByName(change).groupBy("business_id").agg(
-        *[F.sum(m).cast("bigint").alias(m) for m in measures]
-    )
-    return merged.where(F.col("reviews") > 0)
+from reviewmart.streaming.incremental import ReviewStore
+from reviewmart.streaming.snapshots import file_limit
 
 
 def run_review_totals_stream(
@@ -134,29 +27,27 @@ def run_review_totals_stream(
 ) -> DataFrame:
     """Process every review file available under ``input_path``; return the totals.
 
-    ``state_root`` holds the stream checkpoint and the totals snapshots; run
+    ``state_root`` holds the stream checkpoint and the review store; run
     again with the same root to resume after a stop, or later to pick up new
-    files.  Columns: business_id, reviews, stars, useful, funny, cool.
+    files.  A batch that Spark replays after a stop was merged before and changes nothing.
+    Columns: business_id, reviews, stars, useful, funny, cool.
     """
-    totals = SnapshotTable(spark, f"{state_root}/totals", TOTALS_SCHEMA)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if totals.is_committed(batch_id):
-            return
-        totals.commit(fold_deltas(totals.latest(), batch), batch_id)
-
+    store = ReviewStore(spark, f"{state_root}/reviews")
     stream = (
         spark.readStream.schema(REVIEW)
         .format(input_format)
         .options(**file_limit(max_files_per_trigger))
         .load(input_path)
     )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        store.merge(batch, batch_id)
+
     query = (
-        review_deltas(stream)
-        .writeStream.foreachBatch(sink)
+        stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{state_root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return totals.latest()
+    return store.totals.latest()

@@ -37,7 +37,7 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _commits(self) -> DataFrame | None:
+    def commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/commits")
         except Exception as err:  # nothing committed yet
@@ -47,14 +47,14 @@ class SnapshotTable:
 
     def latest_commit(self) -> tuple[int, str] | None:
         """(place in the order of commits, snapshot path) of the last commit."""
-        commits = self._commits()
+        commits = self.commits()
         if commits is None:
             return None
         row = commits.orderBy(F.col("place").desc()).select("place", "path").first()
         return (int(row["place"]), row["path"]) if row else None
 
     def is_committed(self, batch_id: int) -> bool:
-        commits = self._commits()
+        commits = self.commits()
         return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def latest(self) -> DataFrame:
@@ -64,8 +64,11 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(commit[1])
 
-    def commit(self, df: DataFrame, batch_id: int) -> bool:
-        """Store ``df`` as the snapshot of ``batch_id``; False if it was already committed."""
+    def commit(self, df: DataFrame, batch_id: int, merge: str | None = None) -> bool:
+        """Store ``df`` as the snapshot of ``batch_id``; False if it was already committed.
+
+        ``merge`` names rows stored by the same batch, which thus become visible together with the snapshot.
+        """
         if self.is_committed(batch_id):
             return False
         attempt = uuid.uuid4().hex
@@ -74,7 +77,7 @@ class SnapshotTable:
             "errorifexists"
         ).parquet(path)
         last = self.latest_commit()
-        marker = self.spark.createDataFrame([(path, last[0] + 1 if last else 0)], "path string, place long")
+        marker = self.spark.createDataFrame([(path, last[0] + 1 if last else 0, merge)], "path string, place long, merge string")
         marker.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/commits/batch_id={batch_id}/attempt={attempt}"
         )

@@ -3,6 +3,7 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from reviewmart.sources import files, jdbc
@@ -88,3 +89,10 @@ def test_write_with_column_type_overrides(spark):
     types = spark.read.jdbc(url, "t", properties=DERBY).schema
     assert [f.name for f in types] == ["k", "n"]
     assert sorted(map(tuple, jdbc.read_jdbc_table(spark, url, "t", DERBY).collect())) == [("a", 1), ("b", 2)]
+
+
+@pytest.mark.parametrize("family, key", [("derby", "VARCHAR(255)"), ("oracle", "VARCHAR2(255 CHAR)"), ("postgresql", "VARCHAR(255)")])
+def test_exported_keys_are_short_text(spark, family, key):
+    rows = spark.createDataFrame([], "review_id string, text string, business_id string")
+    ddl = jdbc.create_table_ddl(rows, "t", family, ["text"], ["review_id"])
+    assert f'"review_id" {key} NOT NULL' in ddl and '"business_id" ' + jdbc.SQL_TYPES[family]["text"] in ddl

@@ -7,6 +7,7 @@ edited copy with one more useful vote and no text.
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from reviewmart.plans.cleaning import clean_reviews, dedup_reviews
@@ -115,3 +116,22 @@ def test_merges_in_any_order_of_batch_ids_lose_nothing(spark, tmp_path):
                 assert store.compact()
         assert as_set(store.dim_review()) == as_set(dim_review(dedup_reviews(df)))
         assert as_set(store.totals.latest()) == as_set(expected_totals(spark, df))
+
+
+def test_merge_stopped_before_its_commit_leaves_no_totals(spark, tmp_path, monkeypatch):
+    rows = review_rows()
+    store = ReviewStore(spark, str(tmp_path / "store"))
+    first, second = spark.createDataFrame(rows[:40], REVIEW), spark.createDataFrame(rows[20:], REVIEW)
+
+    def stop(frame, *_):
+        frame.count()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store.totals, "commit", stop)
+        with pytest.raises(InterruptedError):
+            store.merge(first, 0)
+    assert store.merge(second, 1) and store.merge(first, 0)
+    df = spark.createDataFrame(rows, REVIEW)
+    assert as_set(store.dim_review()) == as_set(dim_review(dedup_reviews(df)))
+    assert as_set(store.totals.latest()) == as_set(expected_totals(spark, df))
