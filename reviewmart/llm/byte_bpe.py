@@ -11,7 +11,6 @@ entries agree with the old ones again shortly behind it.
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -20,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.llm.worker_tables import RecentTable, held
+
 NEVER = 1 << 60
 #: Contractions, then words, numbers and marks with a space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -111,35 +112,29 @@ def spaces_meet(stretch: bytes) -> bool:
     return stretch[:1] == b" " and not stretch[1:5].decode(errors="ignore")[:1].strip()
 
 
-class TextCodec(dict):
+class TextCodec(RecentTable):
     """Encodes and decodes whole texts: each match of the split pattern on its own.
 
     As a dictionary it holds the ids of stretches of text that no piece leaves, single
-    pieces among them; a full table starts afresh.
+    pieces among them, as long as they are in use.
     """
 
-    def __init__(self, rank_file: str, pattern: str, most_stretches: int = 600_000):
-        super().__init__()
+    def __init__(self, rank_file: str, pattern: str, most_bytes: int = 160 << 20):
+        super().__init__(most_bytes)
         with open(rank_file, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.bpe = ByteBPE(ranks)
         self.pattern = regex.compile(pattern)
         self.token = {rank: token for token, rank in ranks.items()}
-        self.most_stretches = most_stretches
 
     def __missing__(self, stretch: bytes) -> bytes:
         if spaces_meet(stretch):
             raise SpacesMeet
-        return self.keep(stretch, self.match(stretch))
-
-    def keep(self, stretch: bytes, ids: bytes) -> bytes:
-        if len(self) >= self.most_stretches:
-            self.clear()
-        self[stretch] = ids
-        return ids
+        known = self.recall(stretch)
+        return self.keep(stretch, self.match(stretch)) if known is None else known
 
     def piece(self, piece: bytes) -> bytes:
-        ids = self.get(piece)
+        ids = self.get(piece) or self.recall(piece)
         if ids is None:
             ids = self.bpe.encode(piece)
             # White space alone is never kept: as a stretch it must be found to meet other space.
@@ -168,10 +163,9 @@ class TextCodec(dict):
         return b"".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
 def codec(rank_file: str, pattern: str) -> TextCodec:
     """One codec per file, pattern and worker process."""
-    return TextCodec(rank_file, pattern)
+    return held(("codec", rank_file, pattern), lambda: TextCodec(rank_file, pattern))
 
 
 def encode_texts(docs: DataFrame, rank_file: str, pattern: str) -> DataFrame:

@@ -80,7 +80,12 @@ class LeakFinder:
                     distance = nearest(item, text[a : (cell + 1) * (budget + 1) + len(item) + budget])
                     if distance <= budget:
                         found[n] = min(distance, found.get(n, distance))
-        return sorted((self.items[n][0], distance) for n, distance in found.items())
+        return sorted(((self.items[n][0], distance) for n, distance in found.items()), key=in_order)
+
+
+def in_order(item: tuple) -> tuple:
+    """Sort key of tuples that begin with an item's id, null last."""
+    return item[0] is None, item[0] or 0, item[1]
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, min_chars: int = 40, block_bytes: int = 4 << 20) -> DataFrame:
@@ -89,7 +94,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
     Compared are lower-cased texts with single spaces.  A passage may differ from an
     item in ``edit_share`` edits per character of the item.  Items shorter
     than ``min_chars`` have to stand there unchanged and as whole words, as a few edits
-    would make other words of them.  Items without text are left out.  Tasks get the
+    would make other words of them.  Items without text are left out; one without id is reported with a null one.  Tasks get the
     items in blocks of about ``block_bytes``, so any number of items works; a null text
     has no leaks.
     """
@@ -98,7 +103,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
     names = []
     for i in range(blocks):
         held = [(r.item_id, t) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == i).collect() if (t := normal(r.text))]
-        docs = docs.withColumn(f"_leaks{i}", leak_column(sorted(held), edit_share, min_chars)("text"))
+        docs = docs.withColumn(f"_leaks{i}", leak_column(sorted(held, key=in_order), edit_share, min_chars)("text"))
         names.append(f"_leaks{i}")
     return docs.withColumn("leaks", reduce(F.concat, map(F.col, names))).drop(*names)
 

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.llm.worker_tables import drop_held
 
 UNKNOWN = "und"
 N = 3
@@ -83,16 +84,19 @@ def learn_prototypes(labelled: DataFrame, dims: int = 1024, texts_per_language:
     """Prototype of each ``lang`` from the rows' ``text``; rows with null in either are left out.
 
     About ``texts_per_language`` texts are used of a language that has more,
-    chosen by a hash of the text.  Without any row there is no prototype.
+    chosen by a hash of the row, so that copies do not stand or fall together; at least one stays.
+    Without any row there is no prototype.
     """
-    labelled = labelled.select("text", "lang").dropna()
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    draw = F.pmod(F.xxhash64(*[F.col(c) for c in ("doc_id", "text") if c in labelled.columns]), F.lit(1_000_000))
+    labelled = labelled.select("text", "lang", draw.alias("draw")).dropna()
+    sizes = {r.lang: (r.n, r.least) for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("least")).collect()}
     if not sizes:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    bounds = F.create_map(*[F.lit(x) for lang, (n, least) in sizes.items() for x in (lang, max(least, min(1.0, texts_per_language / n) * 1e6))])
+    chosen = labelled.where(F.col("draw") <= bounds[F.col("lang")]).select("text", "lang")
 
     def bundle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        drop_held()
         total: dict[str, np.ndarray] = {}
         for frame in frames:
             langs = frame["lang"].to_numpy()
@@ -121,6 +125,7 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Data
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
+        drop_held()
         names, scores = [], []
         for _, held in in_steps(texts):
             if not langs:

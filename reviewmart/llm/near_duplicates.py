@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reviewmart.llm.components import connected_components, members as placed_by
 from reviewmart.llm.hashing import mix, run_hashes, text_slices, word_hashes
 from reviewmart.llm.packed import bucket_count, deal, gathered
-from reviewmart.llm.tables import written
+from reviewmart.llm.tables import one_row_per_id, written
 
 #: So many of the most frequent shingles count as common; tasks hold them, 8 bytes each.
 MOST_COMMON = 1 << 20
@@ -207,11 +207,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
 
     Two documents link when their shingle sets have at least ``percent`` % of
     their union in common.  A null text, or one without words, has an empty set and no
-    links.  Rows without a ``doc_id`` are left out.  Every link counts: where documents
+    links.  Rows without a ``doc_id`` are left out; of rows that share one, that with the smallest text counts.  Every link counts: where documents
     that met are in several components after a first comparison each, all pairs
     across the components are compared as well.
     """
-    spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    spark, docs = docs.sparkSession, one_row_per_id(docs)
     rows = profile(docs, words)
     own = rows.where("doc_id is not null")
     n_shingles = own.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]

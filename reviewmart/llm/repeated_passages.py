@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.llm.hashing import mix, run_hashes, text_slices, word_hashes
 from reviewmart.llm.packed import bucket_count, deal, gathered, pack, unpack
-from reviewmart.llm.tables import written
+from reviewmart.llm.tables import one_row_per_id, written
 
 SEED_WORDS = 6
 LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -99,10 +99,10 @@ def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     starts earlier: in a document with a smaller ``doc_id``, or before it in the
     same one.  Words are runs of bytes other than space and the controls 9 to 13,
     compared as they are.  Windows are judged on the input.  A null text has no
-    words.  Rows without a ``doc_id`` are left out.
+    words.  Rows without a ``doc_id`` are left out; of rows that share one, that with the smallest text counts.
     """
     per_window = window_words - SEED_WORDS + 1
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    docs = one_row_per_id(docs)
     text_bytes = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = bucket_count(docs.sparkSession, text_bytes // 2)
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reviewmart.session import fresh_dir
+from reviewmart.session import written
 
+__all__ = ["one_row_per_id", "written"]
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared folder and read it back.
 
-    Cuts the lineage, so later steps reread the files instead of recomputing
-    the step after an executor is lost.
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (long, not null) and ``text``; of rows that share an id, the smallest text stays.
+
+    Ids are counted first, so texts are shuffled only where an id repeats.
     """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    twice = written(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    if twice.isEmpty():
+        return docs
+    return docs.join(twice, "doc_id", "left_anti").unionByName(docs.join(twice, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")))

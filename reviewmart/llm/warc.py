@@ -122,7 +122,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Continuation records are grouped by the record they continue, put in order
     of segment number and checked against the total length; only segments are
     shuffled.  Returns record_id, record_type, target_uri, payload_digest,
-    refers_to, payload_length and payload (null for revisits).  A missing or cut
+    refers_to, payload_length and payload (null for revisits; their length is
+    null too where the archive does not tell it).  A record stored several times is returned as often.  A missing or cut
     segment is an error.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
@@ -148,11 +149,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         return rows if segmented else with_payload(rows)
 
     def joined(rows: pd.DataFrame) -> pd.DataFrame:
+        # A page that was written several times has each segment several times.
+        copies = int((rows["segment"] == "1").sum())
+        rows = rows.drop_duplicates("segment")
         rows = rows.iloc[rows["segment"].astype(int).argsort()]
         block = b"".join(rows["block"])
         if rows["segment"].astype(int).tolist() != list(range(1, len(rows) + 1)) or int(rows["total"].iloc[-1] or -1) != len(block):
             raise ValueError(f"record {rows['origin'].iloc[0]} lacks a segment")
-        return with_payload(rows.head(1).assign(block=[block]))
+        return with_payload(pd.concat([rows.head(1).assign(block=[block])] * copies, ignore_index=True))
 
     return records(False).unionByName(records(True).groupBy("origin").applyInPandas(joined, RECORD_SCHEMA))
 
@@ -160,8 +164,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def with_payload(rows: pd.DataFrame) -> pd.DataFrame:
     """Whole records in their final columns, the HTTP header and the chunked framing taken off."""
     payloads = [None if kind == "revisit" else http_payload(block) for kind, block in zip(rows["record_type"], rows["block"])]
-    lengths = [int(own) if payload is None else len(payload) for payload, own in zip(payloads, rows["payload_length"])]
-    rows = rows.assign(payload=pd.Series(payloads, rows.index, dtype=object), payload_length=pd.Series(lengths, rows.index, dtype="int64"))
+    lengths = [(int(own) if own else None) if payload is None else len(payload) for payload, own in zip(payloads, rows["payload_length"])]
+    rows = rows.assign(payload=pd.Series(payloads, rows.index, dtype=object), payload_length=pd.Series(lengths, rows.index, dtype="Int64"))
     return rows[[column.split()[0] for column in RECORD_SCHEMA.split(", ")]]
 
 

@@ -4,6 +4,7 @@ All texts, pages and keys are made up for the tests.
 """
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -11,6 +12,7 @@ import re
 
 import numpy as np
 import pytest
+import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,6 +25,8 @@ from reviewmart.llm.exact_search import top_k
 from reviewmart.llm.near_duplicates import near_duplicate_groups
 from reviewmart.llm.repeated_passages import remove_repeats
 from reviewmart.llm.token_counts import count_tokens
+from reviewmart.llm.word_encoder import Encoder
+from reviewmart.llm.worker_tables import ENTRY_BYTES, RecentTable
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
@@ -118,7 +122,7 @@ def test_edits_give_the_table_of_the_new_text():
 def test_token_counts_and_files_equal_the_library(spark, docs, tmp_path):
     library = Tokenizer.from_file(WORDS)
     ids = {r.doc_id: library.encode(r.text or "", add_special_tokens=False).ids for r in docs.collect()}
-    counted = by_id(count_tokens(docs, WORDS, piece_bytes=50))
+    counted = by_id(count_tokens(docs, WORDS, batch_bytes=50))
     assert {i: r.n_tokens for i, r in counted.items()} == {i: len(x) for i, x in ids.items()}
     token_files.write_token_files(docs, str(tmp_path / "ids"), WORDS, 2)
     start = 0
@@ -127,6 +131,44 @@ def test_token_counts_and_files_equal_the_library(spark, docs, tmp_path):
         start += len(r.ids)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_token_counts_of_other_tokenizers(docs, name):
+    path = os.path.join(FOLDER, name)
+    json_file = Tokenizer.from_file(path) if name.endswith("json") else None
+    ids = lambda text: json_file.encode(text).ids if json_file else sentencepiece.SentencePieceProcessor(model_file=path).encode(text)
+    assert {i: r.n_tokens for i, r in by_id(count_tokens(docs, path, 500)).items()} == {r.doc_id: len(ids(r.text or "")) for r in docs.collect()}
+
+
+def test_words_of_all_cases_and_accents_equal_the_library():
+    library, own = Tokenizer.from_file(WORDS), Encoder(WORDS, most_bytes=20_000)
+    rnd = random.Random(9)
+    for _ in range(3000):
+        text = " ".join("".join(rnd.choices("abcXYZéÉßÿÞñ'.,!3", k=rnd.randrange(1, 12))) for _ in range(4))
+        assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_recent_entries_stay_within_their_bytes():
+    table = RecentTable(100 * (ENTRY_BYTES + 8))
+    for i in range(1000):
+        table.keep(b"%04d" % i, b"abcd")
+        assert (table.get(b"0000") or table.recall(b"0000")) == b"abcd", "asked for all the time"
+        assert len(table) + len(table.older) <= 102
+    assert table.get(b"0500") is None and table.recall(b"0500") is None
+
+
+def test_repeated_rows_count_once(docs):
+    """The same rows twice, and another, larger text for one of the ids."""
+    longer = docs.where("doc_id = 60").withColumn("text", F.concat(F.lit("\U0010ffff "), "text"))
+    for apply in (near_duplicate_groups, remove_repeats):
+        assert by_id(apply(docs.unionAll(docs).unionAll(longer))) == by_id(apply(docs))
+
+
+def test_every_language_of_copies_gets_a_prototype(spark):
+    rows = [(i, f"text of language number {i % 12} " + "abcdefghijkl"[i % 12] * 9, f"l{i % 12}") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert len(language_id.learn_prototypes(docs, texts_per_language=1)) == 12
+
+
 def test_language_of_texts_not_seen(spark):
     rnd = random.Random(5)
     parts = {"aa": ["sch", "ung", "ein", "ver"], "bb": ["tion", "eau", "oi", "que"]}
@@ -157,6 +199,12 @@ def test_leaks_with_a_few_edits(spark):
     assert got == {0: [(7, 0), (8, 0)], 1: [(7, 1), (8, 1)], 2: [], 3: [], 4: []}
 
 
+def test_items_without_id_are_reported(spark):
+    docs = spark.createDataFrame([(1, "in the old Lima and Cusco")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "lima"), (3, "cusco"), (None, "old")], "item_id long, text string")
+    assert [tuple(x) for x in with_leaks(docs, items).first().leaks] == [(3, 0), (None, 0), (None, 0)]
+
+
 def test_short_items_match_whole_words_unchanged(spark):
     texts = ["What is  the Capital of Peru? Lima.", "what is the capital of perus", "what is the capitol of peru", "xlima", "in lima-city"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -192,6 +240,16 @@ def test_archives_give_pages_back(spark, tmp_path):
         assert got[i].payload_digest == "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def test_archives_of_repeated_pages_and_other_writers(spark, tmp_path):
+    table = spark.createDataFrame([(1, "u", "long page " * 200)] * 2 + [(2, "u", "short")], "page_id long, url string, html string")
+    warc.write_warc(table, str(tmp_path / "w"), "2024-01-01T00:00:00Z", segment_bytes=500)
+    foreign = b"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:x>\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
+    (tmp_path / "w" / "other.gz").write_bytes(gzip.compress(foreign))
+    got = warc.read_warc(spark, str(tmp_path / "w")).collect()
+    assert sorted((r.record_id, r.payload_length) for r in got if r.record_id != "<urn:x>") == [("<urn:page:1>", 2000)] * 2 + [("<urn:page:2>", 5)]
+    assert [(r.record_type, r.payload_length, r.payload) for r in got if r.record_id == "<urn:x>"] == [("revisit", None, None)]
+
+
 def test_search_equals_all_products(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(150, 6)) / 3
