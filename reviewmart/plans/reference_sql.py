@@ -551,6 +551,7 @@ REFERENCE_SQL = {
     "build_business_mart": BUSINESS_MART_COUNTS,
     "warehouse_full_refresh": WAREHOUSE_COUNTS,
     "warehouse_rerun_after_stop": WAREHOUSE_COUNTS,
+    "warehouse_delta_load": WAREHOUSE_COUNTS,
     "export_warehouse_jdbc": WAREHOUSE_COUNTS,
     "elite_years": ELITE_YEARS,
     "top_reviewers": TOP_REVIEWERS,
