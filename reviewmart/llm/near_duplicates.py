@@ -27,7 +27,7 @@ from reviewmart.llm.tables import one_row_per_id, written
 
 #: So many of the most frequent shingles count as common; tasks hold them, 8 bytes each.
 MOST_COMMON = 1 << 20
-#: So often at most each document is compared with one other that shows an equal block, before all pairs still apart are.
+#: So often at most each document is compared with one other that shows an equal block, before those still apart meet on their differences.
 PIVOT_TURNS = 3
 #: A turn that links fewer pairs than this share of the documents is the last of them.
 LEAST_PROGRESS = 0.01
@@ -202,14 +202,50 @@ def link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return written(with_both(pairs, sets, "shingles").where(similar("shingles_a", "shingles_b")).select("a", "b"), "near_duplicate_links")
 
 
+def differences(seen: DataFrame, sets: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
+    """What documents (``node``) have in other ways than their block's ``pivot``: ``key`` of each shown difference.
+
+    Of two linked documents, at least one isn't linked with the pivot unless both are in
+    its component.  That one differs from the pivot by more than linked documents differ from
+    each other, so both share some differences from it.  By the least number that they share, the
+    document that isn't linked (``far``) shows enough of its differences to meet every
+    partner, and each partner enough to meet it; ``first`` marks the latter.  Rare shingles come first, and those that
+    only the pivot has come last, as all others lack them.
+    """
+
+    def show(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        more, less = 100 + percent, 100 - percent
+        for frame in frames:
+            keys, rows, far, first = [np.zeros(0, np.uint64)], [], [], []
+            for row, (pivot, own, other) in enumerate(zip(frame["pivot"], frame["shingles_a"], frame["shingles_b"])):
+                own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
+                added, missing = own[~are_in(own, other)], other[~are_in(other, own)]
+                place = np.concatenate([are_in(added, common).astype(np.uint64), np.uint64(3) - are_in(missing, common).astype(np.uint64)])
+                ordered = np.sort(place << np.uint64(62) | mix(np.concatenate([added, missing])) >> np.uint64(2))
+                beyond = more * len(ordered) - less * (len(own) + len(other))
+                shared = (more * len(ordered) + less * (len(other) - len(own))) // (2 * more) + 1
+                n_first = max(0, len(ordered) - shared + 1)
+                n_shown = len(ordered) + 1 + -beyond // (2 * more) if beyond > 0 else n_first
+                keys.append(mix(ordered[:n_shown] + mix(np.array([pivot], np.int64).view(np.uint64))))
+                rows += [row] * n_shown
+                far += [beyond > 0] * n_shown
+                first += [True] * n_first + [False] * (n_shown - n_first)
+            yield frame.drop(columns=["pivot", "shingles_a", "shingles_b"]).iloc[rows].assign(key=np.concatenate(keys).view(np.int64), far=np.array(far, bool), first=np.array(first, bool))
+
+    both = seen.join(sets.select(F.col("doc_id").alias("node"), F.col("shingles").alias("shingles_a")), "node")
+    both = both.join(sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("shingles_b")), "pivot")
+    both = both.select("node", "component", "common", "n", "n_common", "pivot", "shingles_a", "shingles_b")
+    return written(both.mapInPandas(show, "node long, component long, common boolean, n long, n_common long, key long, far boolean, first boolean"), "near_duplicate_differences")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest doc_id that it reaches by links.
 
     Two documents link when their shingle sets have at least ``percent`` % of
     their union in common.  A null text, or one without words, has an empty set and no
     links.  Rows without a ``doc_id`` are left out; of rows that share one, that with the smallest text counts.  Every link counts: where documents
-    that met are in several components after a first comparison each, all pairs
-    across the components are compared as well.
+    that met are in several components after a few comparisons each, those that
+    differ from the block's central document in like ways are compared as well.
     """
     spark, docs = docs.sparkSession, one_row_per_id(docs)
     rows = profile(docs, words)
@@ -234,41 +270,51 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
 
     met = docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sketches = written(met.mapInPandas(to_sketches, "doc_id long, n long, n_common long, sketch binary"), "shingle_sketches")
+    def with_sets_of(sets: DataFrame, ids: DataFrame) -> DataFrame:
+        """``sets`` and those of the documents in ``ids`` that it lacks; whole sets are made once, for the few documents that need them."""
+        asked = written(ids.distinct().join(sets, "doc_id", "left_anti"), "near_duplicate_documents")
+        chosen = docs.join(asked, "doc_id", "left_semi")
+        return sets.unionByName(written(chosen.mapInPandas(to_sets, "doc_id long, shingles binary"), "shingle_sets"))
+
     sets = spark.createDataFrame([], "doc_id long, shingles binary")
+    # The document with the most common shingles and the fewest others stands nearest to the text that a block's documents vary.
+    central = sketches.select(F.col("doc_id").alias("node"), (2 * F.col("n_common") - F.col("n")).alias("central"))
+    members = written(members.join(central, "node").distinct(), "near_duplicate_members")
     # Equal sets point at their smallest id already.
     found = placed_by(written(equal, "near_duplicate_links"))
-    n_met, turn, all_pairs = sketches.count(), 0, False
+    n_met, turn, last = sketches.count(), 0, False
     while True:
         placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # Only blocks whose documents are still apart matter.
-        apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
+        # Only blocks whose documents are still apart matter.  Their first and last pivot is the most central document, others are drawn.
+        rank = F.xxhash64("node", F.lit(turn)) if turn and not last else F.struct("central", F.xxhash64("node"))
+        apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n_block"), F.max_by(F.struct("node", "component"), rank).alias("pivot"))
         apart = apart.where("low < high")
-        if not all_pairs:
+        if not last:
             pairs = placed.join(apart.select("key", "pivot"), "key").where("component != pivot.component").select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
         else:
-            # Documents that show a common shingle may still share a rarer one, and then they also meet on that.  Here it is
-            # enough to compare those that are similar if they share nothing but common shingles, and all of these.
+            # All have been compared with the central document.  Documents that show a common shingle may still share a rarer one, and then
+            # they also meet on that.  Here it is enough to compare those that are similar if they share nothing but common shingles.
             sizes = sketches.select(F.col("doc_id").alias("node"), "n", "n_common")
-            left = placed.join(apart.select("key"), "key").join(sizes, "node").where(~F.col("common") | (100 * F.col("n_common") >= percent * F.col("n")))
-            left = written(left, "near_duplicate_members")
-            other = left.select(F.col("key").alias("key_b"), *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", "n_common")])
+            seen = placed.join(apart.where("n_block > 2").select("key", F.col("pivot.node").alias("pivot")), "key").groupBy("node", "component", "pivot").agg(F.min("common").alias("common"))
+            seen = written(seen.join(sizes, "node").where(~F.col("common") | (100 * F.col("n_common") >= percent * F.col("n"))), "near_duplicate_members")
+            sets = with_sets_of(sets, seen.select(F.explode(F.array("node", "pivot")).alias("doc_id")))
+            shown = differences(seen, sets, common, percent)
+            other = shown.where("first").select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "common", "n", "n_common", "far")])
+            once = ~F.col("far_b") | (F.col("first") & (F.col("node") < F.col("node_b")))
             enough = (100 + percent) * F.least("n_common", "n_common_b") >= percent * (F.col("n") + F.col("n_b"))
             alike = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
-            pairs = left.join(other, (F.col("key") == F.col("key_b")) & (F.col("component") < F.col("component_b")) & alike & (~F.col("common") | enough))
-            pairs = pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+            pairs = shown.where("far").join(other, "key").where((F.col("component") != F.col("component_b")) & once & alike & (~(F.col("common") | F.col("common_b")) | enough))
+            pairs = pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
         pairs = may_link(written(pairs.distinct(), "near_duplicate_pairs"), sketches, percent)
-        # Whole sets are made for the few documents that get this far, once for each.
-        asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sets, "doc_id", "left_anti")
-        chosen = docs.join(written(asked, "near_duplicate_documents"), "doc_id", "left_semi")
-        sets = sets.unionByName(written(chosen.mapInPandas(to_sets, "doc_id long, shingles binary"), "shingle_sets"))
+        sets = with_sets_of(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
         more = link(pairs, sets, percent)
         n_more = more.count()
         if n_more:
             found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
-        if all_pairs:
+        if last:
             break
         turn += 1
-        all_pairs = turn == PIVOT_TURNS or n_more < LEAST_PROGRESS * n_met
+        last = turn == PIVOT_TURNS or n_more < LEAST_PROGRESS * n_met
     return own.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )

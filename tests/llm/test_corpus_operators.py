@@ -59,7 +59,7 @@ def by_id(df):
     return {r.doc_id: r for r in df.collect()}
 
 
-def test_near_duplicates_equal_all_pairs(docs):
+def assert_groups_equal_all_pairs(docs):
     sets = {}
     for r in docs.collect():
         w = (r.text or "").encode().lower().split()
@@ -72,6 +72,27 @@ def test_near_duplicates_equal_all_pairs(docs):
                 group = {k: low if v == high else v for k, v in group.items()}
     got = by_id(near_duplicate_groups(docs))
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(s), group[i]) for i, s in sets.items()}
+    return group
+
+
+def test_near_duplicates_equal_all_pairs(docs):
+    assert_groups_equal_all_pairs(docs)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_variants_of_one_template_equal_all_pairs(spark, seed):
+    """Texts that change more and more words of one template, some of them in like ways, so that links lie near the threshold."""
+    draw = random.Random(seed)
+    template = [f"w{i}" for i in range(100)]
+    edits = [[(i, f"e{draw.randrange(10**6)}") for i in draw.sample(range(100), draw.randrange(2, 9))] for _ in range(12)]
+    rows = []
+    for doc_id in range(260):
+        text = template[:]
+        for i, word in draw.choice(edits) + [(draw.randrange(100), f"own{doc_id}x{k}") for k in range(draw.randrange(5))]:
+            text[i] = word
+        rows.append((doc_id, " ".join(text[draw.randrange(4):])))
+    group = assert_groups_equal_all_pairs(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    assert 1 < len(set(group.values())) < len(rows)
 
 
 def test_empty_tables(docs):
