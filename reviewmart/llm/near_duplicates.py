@@ -31,6 +31,8 @@ MOST_COMMON = 1 << 20
 PIVOT_TURNS = 3
 #: A turn that links fewer pairs than this share of the documents is the last of them.
 LEAST_PROGRESS = 0.01
+#: Documents of blocks with at most so many are compared pair by pair, which costs each a bounded number of comparisons; others meet on their differences.
+SMALL_BLOCK = 32
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
@@ -295,16 +297,25 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
             # All have been compared with the central document.  Documents that show a common shingle may still share a rarer one, and then
             # they also meet on that.  Here it is enough to compare those that are similar if they share nothing but common shingles.
             sizes = sketches.select(F.col("doc_id").alias("node"), "n", "n_common")
-            seen = placed.join(apart.where("n_block > 2").select("key", F.col("pivot.node").alias("pivot")), "key").groupBy("node", "component", "pivot").agg(F.min("common").alias("common"))
-            seen = written(seen.join(sizes, "node").where(~F.col("common") | (100 * F.col("n_common") >= percent * F.col("n"))), "near_duplicate_members")
+            left = placed.join(apart.where("n_block > 2").select("key", "n_block", F.col("pivot.node").alias("pivot")), "key").join(sizes, "node")
+            left = left.where(~F.col("common") | (100 * F.col("n_common") >= percent * F.col("n")))
+            left = written(left.select("key", "n_block", "pivot", "node", "component", "common", "n", "n_common"), "near_duplicate_members")
+            enough = (100 + percent) * F.least("n_common", "n_common_b") >= percent * (F.col("n") + F.col("n_b"))
+            alike = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
+
+            def others(rows: DataFrame, *more: str) -> DataFrame:
+                return rows.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "common", "n", "n_common", *more)])
+
+            few = left.where(F.col("n_block") <= SMALL_BLOCK)
+            few = few.join(others(few), "key").where((F.col("component") < F.col("component_b")) & alike & (~F.col("common") | enough))
+            seen = left.where(F.col("n_block") > SMALL_BLOCK).groupBy("node", "component", "n", "n_common", "pivot").agg(F.min("common").alias("common"))
+            seen = written(seen, "near_duplicate_members")
             sets = with_sets_of(sets, seen.select(F.explode(F.array("node", "pivot")).alias("doc_id")))
             shown = differences(seen, sets, common, percent)
-            other = shown.where("first").select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "common", "n", "n_common", "far")])
             once = ~F.col("far_b") | (F.col("first") & (F.col("node") < F.col("node_b")))
-            enough = (100 + percent) * F.least("n_common", "n_common_b") >= percent * (F.col("n") + F.col("n_b"))
-            alike = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
-            pairs = shown.where("far").join(other, "key").where((F.col("component") != F.col("component_b")) & once & alike & (~(F.col("common") | F.col("common_b")) | enough))
-            pairs = pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
+            many = shown.where("far").join(others(shown.where("first"), "far"), "key")
+            many = many.where((F.col("component") != F.col("component_b")) & once & alike & (~(F.col("common") | F.col("common_b")) | enough))
+            pairs = few.select("node", "node_b").union(many.select("node", "node_b")).select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
         pairs = may_link(written(pairs.distinct(), "near_duplicate_pairs"), sketches, percent)
         sets = with_sets_of(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
         more = link(pairs, sets, percent)
