@@ -9,6 +9,10 @@ In the code, a block is such a shown shingle.
 
 Shingles that many documents share come last in the order in which blocks are
 shown.  A common passage thus brings no documents together that have enough other text.
+
+Documents that meet are first compared with one of their block.  Those still apart are
+compared pair by pair in small blocks; in large ones they meet again on what they have in
+other ways than the block's most central document.
 """
 
 from __future__ import annotations
