@@ -25,6 +25,14 @@ def test_salted_join_equals_plain_join_and_spreads_the_hot_key(spark):
     assert hot_partitions > 1
 
 
+def test_rows_of_a_busy_entity_are_dealt_out_evenly(spark):
+    details = spark.range(4000).select(F.concat(F.lit("d"), "id").alias("detail_id"), F.lit("hot").alias("key"))
+    entities = spark.createDataFrame([("hot", 4000, 500)], "key string, n long, tags long")
+    joined = salted_entity_join(details, entities, "key", "detail_id", F.col("n") * F.col("tags"))
+    per_task = Counter(r.part for r in joined.select(F.spark_partition_id().alias("part")).collect())
+    assert sum(per_task.values()) == 4000 and max(per_task.values()) < 4000 / 3
+
+
 def test_totals_of_a_busy_key_are_joined_in_several_tasks(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
