@@ -12,8 +12,10 @@ from reviewmart.plans.warehouse import (
     WarehouseCheckError,
     build_tables,
     check_tables,
+    duplicate_keys,
     latest_run,
     open_latest,
+    orphan_keys,
     published_counts,
 )
 from reviewmart.sources.catalog import Sources, read_sources
@@ -83,6 +85,15 @@ def test_check_rejects_repeated_keys_and_orphans(spark, tmp_path):
         check_tables(spark, run2, ["dim_elite", "dim_time", "fact_users"])
 
 
+def test_key_checks_count_key_values_not_rows(spark):
+    # NULLs leave a digest as it is, so the first two keys share theirs.
+    pairs = spark.createDataFrame([(1, None), (None, 1), (2, 3), (2, 3), (2, 3), (None, 4), (None, 4)], "a long, b long")
+    assert duplicate_keys(pairs, ["a", "b"]) == 2 and duplicate_keys(pairs.limit(2), ["a", "b"]) == 0
+    fact = spark.createDataFrame([(1,), (1,), (2,), (2,), (None,), (None,)], "k long")
+    dim = spark.createDataFrame([(1,), (3,), (None,)], "k long")
+    assert orphan_keys(fact, "k", dim) == 2 and orphan_keys(dim.limit(1), "k", dim) == 0
+
+
 def test_colliding_keys_are_told_apart(spark, tmp_path):
     """Digests of 12 bits make many natural keys collide; each still gets a key of its own, the same in every build."""
     sources, tables = read_sources(spark, data("sf0.001")), [*WAREHOUSE_TABLES, "business_location_link", "user_elite_link"]
