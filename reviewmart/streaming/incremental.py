@@ -80,6 +80,12 @@ class ReviewStore:
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/bases/attempt={attempt}")
         return True
 
+    def ids(self) -> DataFrame:
+        """The review_id of every stored copy."""
+        paths = self._committed_paths()
+        stored = self.spark.read.schema(REVIEW).parquet(*paths) if paths else self.spark.createDataFrame([], REVIEW)
+        return stored.select("review_id")
+
     def rows(self, ids: DataFrame | None = None) -> DataFrame:
         """The stored best copy of every review_id (of ``ids`` only, if given)."""
         paths = self._committed_paths()
@@ -98,24 +104,25 @@ class ReviewStore:
         """Merge one batch of review rows; False if ``batch_id`` was merged before."""
         if self.totals.is_committed(batch_id):
             return False
-        candidates = keep_most_complete(batch.select(*[f.name for f in REVIEW.fields]), "review_id")
-        current = self.rows(candidates.select("review_id"))
-        cand = candidates.select(F.col("review_id"), F.struct(*candidates.columns).alias("new"),
-                                 _preference(candidates).alias("new_pref"))
-        cur = current.select(F.col("review_id"), F.struct(*current.columns).alias("old"),
-                             _preference(current).alias("old_pref"))
-        joined = cand.join(cur, "review_id", "left")
-        winners = joined.where(F.col("old").isNull() | (F.col("new_pref") < F.col("old_pref")))
-        winners = winners.select("new", "old")
+        batch = batch.select(*[f.name for f in REVIEW.fields])
         attempt = uuid.uuid4().hex
         path = f"{self.root}/merges/batch_id={batch_id}/attempt={attempt}"
-        # The batch's changes are written once, so the merge and the totals
-        # read the same rows and the store is not re-read mid-merge.
         staged = f"{self.root}/changes/batch_id={batch_id}/attempt={attempt}"
-        winners.write.mode("errorifexists").parquet(staged)
-        changes = self.spark.read.parquet(staged)
-        changes.select("new.*").write.mode("errorifexists").parquet(path)
-        return self.totals.commit(fold_deltas(self.totals.latest(), _deltas(changes)), batch_id, path)
+        # Only ids are compared with the whole store; stored rows are read for those that the batch repeats.
+        known = self._staged(self.ids().join(batch.select("review_id"), "review_id", "left_semi").distinct(), f"{staged}/ids")
+        current = self._staged(self.rows(known), f"{staged}/current")
+        candidates = keep_most_complete(batch, "review_id")
+        cand = candidates.select("*", _preference(candidates).alias("new_pref"))
+        cur = current.select("review_id", _preference(current).alias("old_pref"))
+        better = F.col("old_pref").isNull() | (F.col("new_pref") < F.col("old_pref"))
+        winners = self._staged(cand.join(cur, "review_id", "left").where(better).select(candidates.columns), path)
+        displaced = current.join(winners.select("review_id"), "review_id", "left_semi")
+        return self.totals.commit(fold_deltas(self.totals.latest(), _deltas(winners, displaced)), batch_id, path)
+
+    def _staged(self, rows: DataFrame, path: str) -> DataFrame:
+        """``rows`` written to a new folder and read back, so that later steps know their size and don't repeat the work."""
+        rows.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def fold_deltas(previous: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -125,10 +132,9 @@ def fold_deltas(previous: DataFrame, deltas: DataFrame) -> DataFrame:
     return merged.where(F.col("reviews") > 0)
 
 
-def _deltas(changes: DataFrame) -> DataFrame:
+def _deltas(winners: DataFrame, displaced: DataFrame) -> DataFrame:
     """Signed total changes: + each clean winner, - each clean copy it displaced."""
-    def side(name: str, sign: int) -> DataFrame:
-        rows = changes.where(F.col(name).isNotNull()).select(f"{name}.*")
+    def side(rows: DataFrame, sign: int) -> DataFrame:
         clean = rows.where(~any_missing(rows))
         return clean.select(
             "business_id",
@@ -136,7 +142,7 @@ def _deltas(changes: DataFrame) -> DataFrame:
             *[(F.col(c) * sign).cast("bigint").alias(c) for c in MEASURES[1:]],
         )
 
-    return side("new", 1).unionByName(side("old", -1))
+    return side(winners, 1).unionByName(side(displaced, -1))
 
 
 def apply_review_batches(spark: SparkSession, root: str, batches: list[DataFrame]) -> ReviewStore:

@@ -135,3 +135,12 @@ def test_merge_stopped_before_its_commit_leaves_no_totals(spark, tmp_path, monke
     df = spark.createDataFrame(rows, REVIEW)
     assert as_set(store.dim_review()) == as_set(dim_review(dedup_reviews(df)))
     assert as_set(store.totals.latest()) == as_set(expected_totals(spark, df))
+
+
+def test_a_merge_reads_stored_reviews_only_for_repeated_ids(spark, tmp_path):
+    rows, store = review_rows(), ReviewStore(spark, str(tmp_path / "store"))
+    for i, (a, b) in enumerate([(0, 40), (35, 60)]):
+        assert store.merge(spark.createDataFrame(rows[a:b], REVIEW), i)
+    read = spark.read.parquet(f"{store.root}/changes/batch_id=1/*/current")
+    repeated = {r[0] for r in rows[:40]} & {r[0] for r in rows[35:60]} - {None}
+    assert sorted(r["review_id"] for r in read.collect()) == sorted(repeated)
