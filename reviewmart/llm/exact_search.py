@@ -22,6 +22,10 @@ from reviewmart.llm.packed import pack, unpack
 from reviewmart.llm.tables import written
 
 DROPPED_BITS = 2
+#: A block has so many components at most, which bounds what a task holds for vectors of any length.
+BLOCK_COMPONENTS = 1 << 22
+#: So many meetings of blocks per core keep all cores busy to the end.
+MEETINGS_PER_CORE = 4
 
 
 def quantised(vectors: DataFrame, scale: int) -> DataFrame:
@@ -33,17 +37,22 @@ def quantised(vectors: DataFrame, scale: int) -> DataFrame:
     )
 
 
-def packed_blocks(rows: DataFrame, blocks: int, name: str) -> DataFrame:
-    """``rows`` in ``blocks`` blocks of like size, one row each: the block's number, ids and components."""
+def packed_blocks(rows: DataFrame, blocks: int, name: str, other: str, others: int) -> DataFrame:
+    """``rows`` in ``blocks`` blocks of like size: the block's number, ids and components, in one row for each of the ``others`` blocks that it meets.
+
+    Each of these rows is large and leaves in a batch of its own, so a task never holds all of them.
+    """
 
     def pack_block(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = [f for f in frames if len(f)]
         if held:
             frame = pd.concat(held)
             parts = np.stack(frame["parts"].to_numpy()).ravel()
-            yield pd.DataFrame({name: [TaskContext.get().partitionId()], "ids": [pack(frame["vec_id"].to_numpy())], "parts": [pack(parts)]})
+            block = pd.DataFrame({name: [TaskContext.get().partitionId()], "ids": [pack(frame["vec_id"].to_numpy())], "parts": [pack(parts)]})
+            for i in range(others):
+                yield block.assign(**{other: i})
 
-    return rows.repartition(blocks).mapInPandas(pack_block, f"{name} int, ids binary, parts binary")
+    return rows.repartition(blocks).mapInPandas(pack_block, f"{name} int, ids binary, parts binary, {other} int")
 
 
 def unpacked(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -140,11 +149,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
     rows = written(quantised(vectors, scale), "search_rows")
     asked = written(quantised(queries, scale).distinct(), "search_queries")
     n_asked = asked.count()
-    row_blocks = max(1, -(-rows.count() // block_rows))
-    # Enough blocks of queries to keep all tasks busy, and no more than memory asks for beyond that.
-    query_blocks = max(1, -(-n_asked // block_queries), min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_asked // 16))
-    index = packed_blocks(rows, row_blocks, "row_block").withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    blocks = packed_blocks(asked, query_blocks, "query_block").withColumn("row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))))
+    n_rows, length = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("parts")), F.lit(0))).first()
+    most = max(1, BLOCK_COMPONENTS // max(1, length))
+    row_blocks = max(1, -(-n_rows // min(block_rows, most)))
+    # Every block of queries costs a copy of all rows: as many as memory asks for, and more only while cores would stand idle.
+    idle = -(-MEETINGS_PER_CORE * spark.sparkContext.defaultParallelism // row_blocks)
+    query_blocks = max(1, -(-n_asked // min(block_queries, most)), min(idle, n_asked // 16))
+    index = packed_blocks(rows, row_blocks, "row_block", "query_block", query_blocks)
+    blocks = packed_blocks(asked, query_blocks, "query_block", "row_block", row_blocks)
 
     def search(block: pd.DataFrame, row_block: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reviewmart.llm import byte_bpe, language_id, secret_scan, token_files, warc
+from reviewmart.llm import byte_bpe, exact_search, language_id, secret_scan, token_files, warc
 from reviewmart.llm.components import connected_components
 from reviewmart.llm.decontamination import nearest, with_leaks
 from reviewmart.llm.exact_search import top_k
@@ -301,6 +301,18 @@ def test_rows_with_the_same_id_count_as_one(spark):
         assert set(got) == want and len(got) == 10
 
 
+def test_search_blocks_are_bounded_and_copied_one_at_a_time(spark, monkeypatch, capsys):
+    vectors = np.random.default_rng(2).normal(size=(1700, 6)) / 3
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    want = {tuple(r) for r in top_k(table, table).collect()}
+    monkeypatch.setattr(exact_search, "BLOCK_COMPONENTS", 6 * 600)
+    got = top_k(table, table)
+    got.explain()
+    # Spark's own explode holds all copies of a row at once.
+    assert "Generate" not in capsys.readouterr().out
+    assert {tuple(r) for r in got.collect()} == want and len(want) == 5 * 1700
+
+
 def test_secrets_are_told_from_words_and_numbers(spark):
     rnd = random.Random(4)
     key = lambda n: "".join(rnd.choices("0123456789abcdef", k=n))
