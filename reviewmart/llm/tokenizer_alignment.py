@@ -6,10 +6,13 @@ cuts stands a group of tokens of each side; its last two tokens end together and
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +25,26 @@ from reviewmart.llm.packed import gathered, pack, unpack
 ALIGNED_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 #: A lone space between other characters; no token of either kind reaches over it.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: A space beside white space of another kind.
+MIXED_SPACE = re.compile(r" [^\S ]|[^\S ] ")
+
+
+def cut_at_lone_spaces(text: str) -> list[str]:
+    """The stretches between lone spaces; where no white space touches, a plain split gives them much sooner."""
+    words = text.split(" ")
+    return LONE_SPACE.split(text) if "" in words or not text.isprintable() and MIXED_SPACE.search(text) else words
+
+
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Spare Python the search for unused reference cycles over millions of small objects, among which there are none."""
+    searches = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if searches:
+            gc.enable()
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -99,10 +122,13 @@ class Aligner:
                 end_b += len(in_b[b[j]])
                 j += 1
             if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[from_a : i + 1]))}|{','.join(map(str, b[from_b:j]))}")
+                if from_a == i and from_b == j - 1:
+                    groups.append(f"{token}|{b[from_b]}")
+                else:
+                    groups.append(f"{','.join(map(str, a[from_a : i + 1]))}|{','.join(map(str, b[from_b:j]))}")
                 links.append(token * size + b[j - 1])
                 from_a, from_b = i + 1, j
-        return len(a), len(b), ";".join(groups), np.array(links, "<i8").tobytes()
+        return len(a), len(b), ";".join(groups), struct.pack(f"<{len(links)}q", *links)
 
     def learn(self, stretches: set[str]) -> None:
         """Have the groups of all ``stretches`` at hand; when many are kept, only those in use stay."""
@@ -115,7 +141,11 @@ class Aligner:
 
     def align(self, texts: list[str]) -> list[tuple[int, int, str, bytes]]:
         """Numbers of tokens of both sides, groups and links of each text; none if the text is empty or a side does not give it back."""
-        parts = [(LONE_SPACE.split(t) if self.splits else [t]) if t else [] for t in texts]
+        with no_cycle_search():
+            return self._align(texts)
+
+    def _align(self, texts: list[str]) -> list[tuple[int, int, str, bytes]]:
+        parts = [(cut_at_lone_spaces(t) if self.splits else [t]) if t else [] for t in texts]
         self.learn(set().union(*parts))
         out = []
         for stretches in parts:

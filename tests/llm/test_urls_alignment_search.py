@@ -3,6 +3,7 @@
 All texts and addresses are made up for the tests.
 """
 
+import gc
 import hashlib
 import math
 import os
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from reviewmart.llm import queries
 from reviewmart.llm.ranked_search import ranked_documents
-from reviewmart.llm.tokenizer_alignment import align_tokens, byte_alphabet
+from reviewmart.llm.tokenizer_alignment import LONE_SPACE, Aligner, align_tokens, byte_alphabet, cut_at_lone_spaces
 from reviewmart.llm.url_filter import RULE_SCHEMA, judge_urls
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -151,6 +152,25 @@ def test_token_alignment_equals_whole_texts(spark, folder):
     assert {r.doc_id: r.groups for r in align_tokens(docs, A, B).collect()} == {i * 3: r[2] for i, r in enumerate(rows)}
 
 
+def test_texts_are_cut_at_lone_spaces_only():
+    rnd = random.Random(5)
+    mixed = ["".join(rnd.choices("ab  \n\t é\x1c\u3000", k=rnd.randrange(1, 12))) for _ in range(5000)]
+    assert [cut_at_lone_spaces(t) for t in mixed] == [LONE_SPACE.split(t) for t in mixed]
+
+
+def test_alignment_makes_no_search_for_cycles():
+    seen, watch = [], lambda phase, info: seen.append(phase)
+    aligner = Aligner(A, B)
+    gc.collect()
+    gc.callbacks.append(watch)
+    try:
+        aligner.align([" ".join(map(str, range(20000)))])
+        during = len(seen)
+    finally:
+        gc.callbacks.remove(watch)
+    assert during <= 2 and gc.isenabled()  # one may begin just before or after
+
+
 def test_alignment_of_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.token_alignment(spark, str(tmp_path)).count() == 0
