@@ -25,7 +25,7 @@ DROPPED_BITS = 2
 #: A block has so many components at most, which bounds what a task holds for vectors of any length.
 BLOCK_COMPONENTS = 1 << 22
 #: So many meetings of blocks per core keep all cores busy to the end.
-MEETINGS_PER_CORE = 4
+MEETINGS_PER_CORE = 2
 
 
 def quantised(vectors: DataFrame, scale: int) -> DataFrame:
