@@ -53,3 +53,15 @@ def keep_most_complete(df: DataFrame, keys: list[str] | str) -> DataFrame:
         not_null = cond if not_null is None else not_null & cond
     best = df.where(not_null).groupBy(*keys).agg(F.min(preference).alias("best"))
     return best.select(*[F.col("best").getField(f"v{i}").alias(c) for i, c in enumerate(columns)])
+
+
+def best_copies(df: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
+    """:func:`keep_most_complete` where few keys repeat; ``repeated`` holds the ``digest`` (xxhash64) of every key that does.
+
+    All other rows are the only copy of their key and stay where they are, so whole rows are shuffled only
+    where there is a choice.  Digests of further keys in ``repeated`` do no harm.  It should be a stored table:
+    Spark then knows that it is small and sends it to the rows.
+    """
+    tagged = df.where(F.col(key).isNotNull()).withColumn("digest", F.xxhash64(key))
+    once = tagged.join(repeated, "digest", "left_anti").select(df.columns)
+    return once.unionByName(keep_most_complete(tagged.join(repeated, "digest", "left_semi").select(df.columns), key))

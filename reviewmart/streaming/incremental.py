@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reviewmart.functions.nulls import any_missing, missing_count
-from reviewmart.operators.dedup import _order_terms, keep_most_complete
+from reviewmart.operators.dedup import _order_terms, best_copies, keep_most_complete
 from reviewmart.plans.dimensions import dim_review
 from reviewmart.sources.schemas import REVIEW
 from reviewmart.streaming.snapshots import SnapshotTable
@@ -33,6 +33,11 @@ MEASURES = ["reviews", "stars", "useful", "funny", "cool"]
 TOTALS_SCHEMA = StructType([StructField("business_id", StringType()), *[StructField(m, LongType()) for m in MEASURES]])
 
 
+def _digest() -> F.Column:
+    """Tells ids apart at 8 bytes each; reviews whose ids share one are only compared needlessly."""
+    return F.xxhash64("review_id").alias("digest")
+
+
 def _preference(df: DataFrame) -> F.Column:
     return F.struct(missing_count(df).alias("missing"), *_order_terms(df))
 
@@ -80,21 +85,16 @@ class ReviewStore:
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/bases/attempt={attempt}")
         return True
 
-    def ids(self) -> DataFrame:
-        """The review_id of every stored copy."""
+    def _stored(self) -> DataFrame:
+        """Every stored copy of every review."""
         paths = self._committed_paths()
-        stored = self.spark.read.schema(REVIEW).parquet(*paths) if paths else self.spark.createDataFrame([], REVIEW)
-        return stored.select("review_id")
+        return self.spark.read.schema(REVIEW).parquet(*paths) if paths else self.spark.createDataFrame([], REVIEW)
 
-    def rows(self, ids: DataFrame | None = None) -> DataFrame:
-        """The stored best copy of every review_id (of ``ids`` only, if given)."""
-        paths = self._committed_paths()
-        if not paths:
-            return self.spark.createDataFrame([], REVIEW)
-        stored = self.spark.read.schema(REVIEW).parquet(*paths)
-        if ids is not None:
-            stored = stored.join(ids, "review_id", "left_semi")
-        return keep_most_complete(stored, "review_id")
+    def rows(self) -> DataFrame:
+        """The stored best copy of every review_id."""
+        stored = self._stored()
+        repeated = stored.groupBy(_digest()).count().where("count > 1").select("digest")
+        return best_copies(stored, "review_id", self._staged(repeated, f"{self.root}/repeated/{uuid.uuid4().hex}"))
 
     def dim_review(self) -> DataFrame:
         """The review dimension over everything merged so far."""
@@ -108,15 +108,21 @@ class ReviewStore:
         attempt = uuid.uuid4().hex
         path = f"{self.root}/merges/batch_id={batch_id}/attempt={attempt}"
         staged = f"{self.root}/changes/batch_id={batch_id}/attempt={attempt}"
-        # Only ids are compared with the whole store; stored rows are read for those that the batch repeats.
-        known = self._staged(self.ids().join(batch.select("review_id"), "review_id", "left_semi").distinct(), f"{staged}/ids")
-        current = self._staged(self.rows(known), f"{staged}/current")
-        candidates = keep_most_complete(batch, "review_id")
+        # Only digests of ids are compared with the whole store; rows are compared where an id comes again, and others win as they are.
+        stored = self._stored()
+        copies = stored.select(_digest(), F.lit(0).alias("new")).unionAll(batch.select(_digest(), F.lit(1).alias("new")))
+        again = copies.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.max("new").alias("new")).where("n > 1 and new = 1").select("digest")
+        again = self._staged(again, f"{staged}/ids")
+        current = stored.withColumn("digest", _digest()).join(again, "digest", "left_semi").select(batch.columns)
+        current = self._staged(keep_most_complete(current, "review_id"), f"{staged}/current")
+        delivered = batch.where(F.col("review_id").isNotNull()).withColumn("digest", _digest())
+        candidates = keep_most_complete(delivered.join(again, "digest", "left_semi").select(batch.columns), "review_id")
         cand = candidates.select("*", _preference(candidates).alias("new_pref"))
         cur = current.select("review_id", _preference(current).alias("old_pref"))
         better = F.col("old_pref").isNull() | (F.col("new_pref") < F.col("old_pref"))
-        winners = self._staged(cand.join(cur, "review_id", "left").where(better).select(candidates.columns), path)
-        displaced = current.join(winners.select("review_id"), "review_id", "left_semi")
+        chosen = self._staged(cand.join(cur, "review_id", "left").where(better).select(batch.columns), f"{staged}/chosen")
+        winners = self._staged(delivered.join(again, "digest", "left_anti").select(batch.columns).unionByName(chosen), path)
+        displaced = current.join(chosen.select("review_id"), "review_id", "left_semi")
         return self.totals.commit(fold_deltas(self.totals.latest(), _deltas(winners, displaced)), batch_id, path)
 
     def _staged(self, rows: DataFrame, path: str) -> DataFrame:

@@ -144,3 +144,31 @@ def test_a_merge_reads_stored_reviews_only_for_repeated_ids(spark, tmp_path):
     read = spark.read.parquet(f"{store.root}/changes/batch_id=1/*/current")
     repeated = {r[0] for r in rows[:40]} & {r[0] for r in rows[35:60]} - {None}
     assert sorted(r["review_id"] for r in read.collect()) == sorted(repeated)
+
+
+def shuffled_rows(df):
+    """Rows that the exchanges of a collected query wrote, without adaptive execution."""
+    df.collect()
+    plans, n = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        written = plan.metrics().get("shuffleRecordsWritten")
+        n += written.get().value() if written.isDefined() else 0
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return n
+
+
+def test_review_store_shuffles_whole_reviews_only_where_an_id_repeats(spark, tmp_path):
+    df = spark.createDataFrame(review_rows(), REVIEW)
+    store = ReviewStore(spark, str(tmp_path / "store"))
+    for i in range(2):
+        store.merge(df.where(F.col("spark_partition") % 2 == i), i)
+    store.merge(df.where("review_id in ('r3', 'r4')").withColumn("stars", F.lit(0)), 2)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = store.rows()
+        assert shuffled_rows(rows) == 4
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    better = F.when(F.col("review_id").isin("r3", "r4"), 0).otherwise(F.col("stars"))
+    assert as_set(rows) == as_set(dedup_reviews(df.withColumn("stars", better)))
