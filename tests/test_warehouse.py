@@ -13,9 +13,11 @@ from reviewmart.plans.warehouse import (
     build_tables,
     check_tables,
     duplicate_keys,
+    irregular_facts,
     latest_run,
     open_latest,
     orphan_keys,
+    outline_of,
     published_counts,
 )
 from reviewmart.sources.catalog import Sources, read_sources
@@ -113,3 +115,23 @@ def test_colliding_keys_are_told_apart(spark, tmp_path):
     want = usual.fact_business.join(usual.dim_category.select("category_id", "category"), "category_id").join(usual.dim_checkin.select("checkin_id", "date"), "checkin_id")
     natural = ["business_id", "category", "date", "review_id"]
     assert fact.select(natural).exceptAll(want.select(natural)).count() == 0 and fact.count() == want.count()
+
+
+def test_fact_checks_look_at_single_rows_only_of_irregular_reviews(spark):
+    categories = spark.createDataFrame([("b1", 1), ("b1", 2), ("b2", 3)], "business_id string, category_id long")
+    days = spark.createDataFrame([("b1", 10), ("b1", 11), ("b2", 12)], "business_id string, checkin_id long")
+    pairs = categories.join(days, "business_id").select("business_id", "category_id", "checkin_id", F.lit(5).alias("hours_id"), F.lit(6).alias("location_id"))
+    reviews = spark.createDataFrame([("b1", "r1"), ("b1", "r2"), ("b2", "r3")], "business_id string, review_id string")
+    fact = pairs.join(reviews, "business_id")
+
+    def irregular(rows):
+        return irregular_facts(rows, outline_of(rows), categories, days)
+
+    assert outline_of(fact).count() == 3 and irregular(fact).count() == 0
+    first = fact.where("review_id = 'r1' and category_id = 1 and checkin_id = 10")
+    # One row in place of another, so the number of rows stays; a whole review twice; an unknown day; a row without a review.
+    swapped = fact.where("review_id != 'r1' or category_id != 2 or checkin_id != 11").unionByName(first)
+    assert duplicate_keys(irregular(swapped), TABLE_KEYS["fact_business"]) == 1 and irregular(swapped).count() == 4
+    assert duplicate_keys(irregular(fact.unionByName(fact.where("review_id = 'r3'").withColumn("hours_id", F.lit(7)))), TABLE_KEYS["fact_business"]) == 1
+    assert orphan_keys(irregular(fact.withColumn("checkin_id", F.expr("if(review_id = 'r3', 99, checkin_id)"))), "checkin_id", days) == 1
+    assert irregular(fact.unionByName(first.withColumn("review_id", F.lit(None).cast("string")))).count() == 1
