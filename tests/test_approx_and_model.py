@@ -67,3 +67,19 @@ def test_star_model_beats_median_baseline(spark, tmp_path):
     assert r.mae <= 0.8 * r.base
     from pyspark.ml import PipelineModel
     assert PipelineModel.load(path) is not None
+
+
+def test_star_model_prepares_each_review_once(spark):
+    # Reviews made up for the test.
+    rows = [(f"r{i}", "good food" if i % 2 else "bad food", 5 if i % 2 else 1, f"{2018 + i % 3}-05-01") for i in range(30)]
+    prepared = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            prepared.add(len(frame))
+            yield frame
+
+    reviews = spark.createDataFrame(rows, "review_id string, text string, stars int, date string").withColumn("date", F.to_date("date"))
+    got = stars_model.review_stars_from_text(reviews.mapInPandas(count, reviews.schema)).collect()
+    assert {r.review_id: r.predicted_stars for r in got} == {r[0]: r[2] for r in rows if r[3] >= stars_model.SPLIT_DATE}
+    assert prepared.value == len(rows)
