@@ -5,7 +5,7 @@ A word is a run of bytes other than space and the controls 9 to 13.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,18 +20,36 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def in_parts(texts: Iterable[bytes], max_bytes: int) -> Iterator[list[bytes]]:
+    """Runs of consecutive ``texts`` with about ``max_bytes`` each (a text at least)."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= max_bytes:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of ``texts``, and where each text's words start (plus the end)."""
-    words: list[bytes] = []
-    starts = np.zeros(len(texts) + 1, np.int64)
-    for i, text in enumerate(texts):
-        words += text.split()
-        starts[i + 1] = len(words)
-    if not words:
-        return np.zeros(0, np.uint64), starts
-    column = np.empty(len(words), object)
-    column[:] = words
-    return pd.util.hash_array(column, categorize=False), starts
+    """64-bit hashes of all words of ``texts``, and where each text's words start (plus the end).
+
+    Split words take many times the memory of their text, so only those of a small part are held at once.
+    """
+    hashes, counts = [np.zeros(0, np.uint64)], [0]
+    for part in in_parts(texts, 1 << 20):
+        words: list[bytes] = []
+        for text in part:
+            found = text.split()
+            words += found
+            counts.append(len(found))
+        if words:
+            column = np.empty(len(words), object)
+            column[:] = words
+            hashes.append(pd.util.hash_array(column, categorize=False))
+    return np.concatenate(hashes), np.cumsum(counts)
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -46,9 +64,7 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
 def text_slices(frames: Iterator[pd.DataFrame], max_bytes: int = 8 << 20) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
     """Parts of the frames with about ``max_bytes`` of text each (a row at least), and their texts as UTF-8, null as empty."""
     for frame in frames:
-        texts = [b"" if t is None else t.encode() for t in frame["text"]]
-        share = np.cumsum([len(t) for t in texts]) // max_bytes
-        cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(texts)]
-        for a, b in zip(cuts, cuts[1:]):
-            if a < b:
-                yield frame.iloc[a:b], texts[a:b]
+        start = 0
+        for texts in in_parts((b"" if t is None else t.encode() for t in frame["text"]), max_bytes):
+            yield frame.iloc[start : start + len(texts)], texts
+            start += len(texts)

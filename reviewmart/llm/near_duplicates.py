@@ -11,8 +11,8 @@ Shingles that many documents share come last in the order in which blocks are
 shown.  A common passage thus brings no documents together that have enough other text.
 
 Documents that meet are first compared with one of their block.  Those still apart are
-compared pair by pair in small blocks; in large ones they meet again on what they have in
-other ways than the block's most central document.
+compared pair by pair in small blocks; in large ones their components meet again on what they have in
+other ways than the block's most central document, and documents of components that met are compared.
 """
 
 from __future__ import annotations
@@ -236,12 +236,32 @@ def differences(seen: DataFrame, sets: DataFrame, common: np.ndarray, percent: i
                 rows += [row] * n_shown
                 far += [beyond > 0] * n_shown
                 first += [True] * n_first + [False] * (n_shown - n_first)
-            yield frame.drop(columns=["pivot", "shingles_a", "shingles_b"]).iloc[rows].assign(key=np.concatenate(keys).view(np.int64), far=np.array(far, bool), first=np.array(first, bool))
+            yield frame.drop(columns=["shingles_a", "shingles_b"]).iloc[rows].assign(key=np.concatenate(keys).view(np.int64), far=np.array(far, bool), first=np.array(first, bool))
 
     both = seen.join(sets.select(F.col("doc_id").alias("node"), F.col("shingles").alias("shingles_a")), "node")
     both = both.join(sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("shingles_b")), "pivot")
-    both = both.select("node", "component", "common", "n", "n_common", "pivot", "shingles_a", "shingles_b")
-    return written(both.mapInPandas(show, "node long, component long, common boolean, n long, n_common long, key long, far boolean, first boolean"), "near_duplicate_differences")
+    both = both.select("node", "component", "pivot", "shingles_a", "shingles_b")
+    return written(both.mapInPandas(show, "node long, component long, pivot long, key long, far boolean, first boolean"), "near_duplicate_differences")
+
+
+def meeting_components(shown: DataFrame) -> DataFrame:
+    """``pivot``, ``component`` and a larger ``component_b`` whose documents show an equal difference from the pivot.
+
+    Documents of two components tend to share hundreds of differences; of those
+    that the same components show, one is enough.
+    """
+    far, first = F.col("far"), F.col("first")
+    held = shown.groupBy("key", "pivot", "component").agg(
+        F.max(far).alias("far"), F.max(far & first).alias("far_first"), F.max(~far & first).alias("near_first")
+    )
+    alike = held.groupBy("key", "pivot").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("component", "far", "far_first", "near_first")).alias("held"), F.min("component").alias("least")
+    )
+    enough = alike.where("n > 1").groupBy("pivot", "n", "held", "least").agg(F.min("key").alias("key")).select("key")
+    held = written(held.join(enough, "key"), "near_duplicate_components")
+    others = held.select("key", *[F.col(c).alias(f"{c}_b") for c in ("component", "far", "far_first", "near_first")])
+    met = held.join(others, "key").where("component < component_b and (far and near_first_b or near_first and far_b or far_first and far_first_b)")
+    return written(met.select("pivot", "component", "component_b").distinct(), "near_duplicate_components")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -307,18 +327,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
             enough = (100 + percent) * F.least("n_common", "n_common_b") >= percent * (F.col("n") + F.col("n_b"))
             alike = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
 
-            def others(rows: DataFrame, *more: str) -> DataFrame:
-                return rows.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "common", "n", "n_common", *more)])
+            def others(rows: DataFrame, key: str, *more: str) -> DataFrame:
+                return rows.select(key, *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "common", "n", "n_common", *more)])
 
             few = left.where(F.col("n_block") <= SMALL_BLOCK)
-            few = few.join(others(few), "key").where((F.col("component") < F.col("component_b")) & alike & (~F.col("common") | enough))
+            few = few.join(others(few, "key"), "key").where((F.col("component") < F.col("component_b")) & alike & (~F.col("common") | enough))
             seen = left.where(F.col("n_block") > SMALL_BLOCK).groupBy("node", "component", "n", "n_common", "pivot").agg(F.min("common").alias("common"))
             seen = written(seen, "near_duplicate_members")
             sets = with_sets_of(sets, seen.select(F.explode(F.array("node", "pivot")).alias("doc_id")))
             shown = differences(seen, sets, common, percent)
-            once = ~F.col("far_b") | (F.col("first") & (F.col("node") < F.col("node_b")))
-            many = shown.where("far").join(others(shown.where("first"), "far"), "key")
-            many = many.where((F.col("component") != F.col("component_b")) & once & alike & (~(F.col("common") | F.col("common_b")) | enough))
+            seen = written(seen.join(shown.groupBy("node", "pivot").agg(F.max("far").alias("far")), ["node", "pivot"]), "near_duplicate_members")
+            many = seen.join(meeting_components(shown), ["pivot", "component"]).join(others(seen, "pivot", "far"), ["pivot", "component_b"])
+            many = many.where((F.col("far") | F.col("far_b")) & alike & (~(F.col("common") | F.col("common_b")) | enough))
             pairs = few.select("node", "node_b").union(many.select("node", "node_b")).select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
         pairs = may_link(written(pairs.distinct(), "near_duplicate_pairs"), sketches, percent)
         sets = with_sets_of(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))

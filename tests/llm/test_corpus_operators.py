@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -22,7 +23,8 @@ from reviewmart.llm import byte_bpe, exact_search, language_id, secret_scan, tok
 from reviewmart.llm.components import connected_components
 from reviewmart.llm.decontamination import nearest, with_leaks
 from reviewmart.llm.exact_search import top_k
-from reviewmart.llm.near_duplicates import near_duplicate_groups
+from reviewmart.llm.hashing import word_hashes
+from reviewmart.llm.near_duplicates import meeting_components, near_duplicate_groups
 from reviewmart.llm.repeated_passages import remove_repeats
 from reviewmart.llm.token_counts import count_tokens
 from reviewmart.llm.word_encoder import Encoder
@@ -95,6 +97,24 @@ def test_variants_of_one_template_equal_all_pairs(spark, seed):
     assert 1 < len(set(group.values())) < len(rows)
 
 
+def test_components_that_share_many_differences_meet_once(spark):
+    """Their documents are then compared once, and not for each difference that they share."""
+    shown = spark.range(80).selectExpr("id AS node", "id % 2 AS component", "7L AS pivot", "true AS far", "true AS first")
+    shown = shown.crossJoin(spark.range(50).withColumnRenamed("id", "key"))
+    alone = spark.range(5).selectExpr("id AS node", "9L AS component", "7L AS pivot", "true AS far", "true AS first", "100 + id AS key")
+    assert [tuple(r) for r in meeting_components(shown.unionByName(alone)).collect()] == [(7, 0, 1)]
+
+
+def test_words_of_long_texts_are_held_in_parts():
+    texts = [b"some short words " * 5000] * 50
+    tracemalloc.start()
+    hashes, starts = word_hashes(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert starts.tolist() == list(range(0, 750_001, 15_000)) and len(set(hashes.tolist())) == 3
+    assert peak < 5 * hashes.nbytes
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert near_duplicate_groups(none).count() == 0
