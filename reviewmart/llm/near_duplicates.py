@@ -209,14 +209,15 @@ def link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def differences(seen: DataFrame, sets: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """What documents (``node``) have in other ways than their block's ``pivot``: ``key`` of each shown difference.
+    """What components' documents (``node``) have in other ways than their block's ``pivot``: ``key`` of each shown difference.
 
     Of two linked documents, at least one isn't linked with the pivot unless both are in
     its component.  That one differs from the pivot by more than linked documents differ from
     each other, so both share some differences from it.  By the least number that they share, the
     document that isn't linked (``far``) shows enough of its differences to meet every
-    partner, and each partner enough to meet it; ``first`` marks the latter.  Rare shingles come first, and those that
-    only the pivot has come last, as all others lack them.
+    partner, and each partner enough to meet it, which are its first ones.  ``far_first`` and ``near_first`` tell whether a
+    difference is among the first ones of a document that isn't linked, or is.  Rare shingles come first, and those that
+    only the pivot has come last, as all others lack them.  Documents of one batch and component share their rows.
     """
 
     def show(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -236,12 +237,14 @@ def differences(seen: DataFrame, sets: DataFrame, common: np.ndarray, percent: i
                 rows += [row] * n_shown
                 far += [beyond > 0] * n_shown
                 first += [True] * n_first + [False] * (n_shown - n_first)
-            yield frame.drop(columns=["shingles_a", "shingles_b"]).iloc[rows].assign(key=np.concatenate(keys).view(np.int64), far=np.array(far, bool), first=np.array(first, bool))
+            far, first = np.array(far, bool), np.array(first, bool)
+            shown = frame[["component", "pivot"]].iloc[rows].assign(key=np.concatenate(keys).view(np.int64), far=far, far_first=far & first, near_first=~far & first)
+            yield shown.groupby(["component", "pivot", "key"], as_index=False).max()
 
     both = seen.join(sets.select(F.col("doc_id").alias("node"), F.col("shingles").alias("shingles_a")), "node")
     both = both.join(sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("shingles_b")), "pivot")
-    both = both.select("node", "component", "pivot", "shingles_a", "shingles_b")
-    return written(both.mapInPandas(show, "node long, component long, pivot long, key long, far boolean, first boolean"), "near_duplicate_differences")
+    both = both.select("component", "pivot", "shingles_a", "shingles_b")
+    return written(both.mapInPandas(show, "component long, pivot long, key long, far boolean, far_first boolean, near_first boolean"), "near_duplicate_differences")
 
 
 def meeting_components(shown: DataFrame) -> DataFrame:
@@ -250,10 +253,7 @@ def meeting_components(shown: DataFrame) -> DataFrame:
     Documents of two components tend to share hundreds of differences; of those
     that the same components show, one is enough.
     """
-    far, first = F.col("far"), F.col("first")
-    held = shown.groupBy("key", "pivot", "component").agg(
-        F.max(far).alias("far"), F.max(far & first).alias("far_first"), F.max(~far & first).alias("near_first")
-    )
+    held = shown.groupBy("key", "pivot", "component").agg(*[F.max(c).alias(c) for c in ("far", "far_first", "near_first")])
     alike = held.groupBy("key", "pivot").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("component", "far", "far_first", "near_first")).alias("held"), F.min("component").alias("least")
     )
@@ -327,8 +327,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
             enough = (100 + percent) * F.least("n_common", "n_common_b") >= percent * (F.col("n") + F.col("n_b"))
             alike = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
 
-            def others(rows: DataFrame, key: str, *more: str) -> DataFrame:
-                return rows.select(key, *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "common", "n", "n_common", *more)])
+            def others(rows: DataFrame, key: str) -> DataFrame:
+                return rows.select(key, *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "common", "n", "n_common")])
 
             few = left.where(F.col("n_block") <= SMALL_BLOCK)
             few = few.join(others(few, "key"), "key").where((F.col("component") < F.col("component_b")) & alike & (~F.col("common") | enough))
@@ -336,9 +336,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
             seen = written(seen, "near_duplicate_members")
             sets = with_sets_of(sets, seen.select(F.explode(F.array("node", "pivot")).alias("doc_id")))
             shown = differences(seen, sets, common, percent)
-            seen = written(seen.join(shown.groupBy("node", "pivot").agg(F.max("far").alias("far")), ["node", "pivot"]), "near_duplicate_members")
-            many = seen.join(meeting_components(shown), ["pivot", "component"]).join(others(seen, "pivot", "far"), ["pivot", "component_b"])
-            many = many.where((F.col("far") | F.col("far_b")) & alike & (~(F.col("common") | F.col("common_b")) | enough))
+            # The component with fewer documents is spelled out first, and each of them then finds its partners in the other.
+            met, sizes = meeting_components(shown), seen.groupBy("pivot", "component").agg(F.count(F.lit(1)).alias("size"))
+            met = met.join(sizes, ["pivot", "component"]).join(sizes.select("pivot", F.col("component").alias("component_b"), F.col("size").alias("size_b")), ["pivot", "component_b"])
+            ends = F.array_sort(F.array(F.struct("size", "component"), F.struct(F.col("size_b").alias("size"), F.col("component_b").alias("component"))))
+            met = met.select("pivot", ends[0]["component"].alias("component"), ends[1]["component"].alias("component_b"))
+            many = seen.join(met, ["pivot", "component"]).join(others(seen, "pivot"), ["pivot", "component_b"])
+            many = many.where(alike & (~(F.col("common") | F.col("common_b")) | enough))
             pairs = few.select("node", "node_b").union(many.select("node", "node_b")).select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
         pairs = may_link(written(pairs.distinct(), "near_duplicate_pairs"), sketches, percent)
         sets = with_sets_of(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))

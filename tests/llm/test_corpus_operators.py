@@ -99,9 +99,10 @@ def test_variants_of_one_template_equal_all_pairs(spark, seed):
 
 def test_components_that_share_many_differences_meet_once(spark):
     """Their documents are then compared once, and not for each difference that they share."""
-    shown = spark.range(80).selectExpr("id AS node", "id % 2 AS component", "7L AS pivot", "true AS far", "true AS first")
+    flags = "7L AS pivot", "true AS far", "true AS far_first", "false AS near_first"
+    shown = spark.range(80).selectExpr("id % 2 AS component", *flags)
     shown = shown.crossJoin(spark.range(50).withColumnRenamed("id", "key"))
-    alone = spark.range(5).selectExpr("id AS node", "9L AS component", "7L AS pivot", "true AS far", "true AS first", "100 + id AS key")
+    alone = spark.range(5).selectExpr("9L AS component", *flags, "100 + id AS key")
     assert [tuple(r) for r in meeting_components(shown.unionByName(alone)).collect()] == [(7, 0, 1)]
 
 
